@@ -20,8 +20,8 @@ def _as_col(c: str | Column) -> Column:
 def parse_count(c: str | Column) -> Column:
     """Count text to BIGINT: ``123`` and ``123.0`` convert, anything else is NULL."""
     text = _as_col(c)
-    digits = F.regexp_extract(text, r"^([0-9]+)", 1)
-    return F.when(text.rlike(COUNT_PATTERN), digits.try_cast("bigint"))
+    return F.when(text.rlike(COUNT_PATTERN),
+                  F.regexp_replace(text, r"\.0$", "").try_cast("bigint"))
 
 
 def parse_double(c: str | Column) -> Column:

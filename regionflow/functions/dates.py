@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 REPORT_TIMESTAMP_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss")
 
 _SLASH_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-_ISO_SPACE_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_ISO_T_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 _DATE_PATTERNS = {
     "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
@@ -74,19 +73,15 @@ def parse_report_timestamp(c: str | Column) -> Column:
 
     Accepts exactly ``M/d/yyyy H:mm``, ``yyyy-MM-dd HH:mm:ss`` and
     ``yyyy-MM-ddTHH:mm:ss``; anything else, including impossible dates, gives
-    NULL. The slash layout is rewritten to ISO text first, so every branch is a
-    plain cast that never depends on the session time zone.
+    NULL. The slash layout is rewritten to ISO order first (one- or two-digit
+    fields are valid in Spark's timestamp cast), so every branch is a plain
+    cast that never depends on the session time zone.
     """
     text = _as_col(c)
-
-    def part(i: int, width: int) -> Column:
-        return F.lpad(F.regexp_extract(text, _SLASH_TS, i), width, "0")
-
-    slash_iso = F.concat(part(3, 4), F.lit("-"), part(1, 2), F.lit("-"), part(2, 2),
-                         F.lit(" "), part(4, 2), F.lit(":"), part(5, 2), F.lit(":00"))
+    slash_iso = F.regexp_replace(text, _SLASH_TS, "$3-$1-$2 $4:$5:00")
     return (
         F.when(text.rlike(_SLASH_TS), slash_iso.try_cast("timestamp_ntz"))
-        .when(text.rlike(_ISO_SPACE_TS) | text.rlike(_ISO_T_TS), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_ISO_TS), text.try_cast("timestamp_ntz"))
     )
 
 
