@@ -230,3 +230,36 @@ def count_identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     & (F.col("confirmed") != parts)).select(
         "source_file", "combined_key", "confirmed", "deaths", "recovered", "active",
         (F.col("confirmed") - parts).alias("difference"))
+
+
+def new_cases_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14,
+                       window_days: int = 7) -> DataFrame:
+    """Forecast each country's daily new cases for the ``horizon`` days after its last report.
+
+    A level-and-trend projection per country: the level is the mean of the
+    non-NULL new cases over the last ``window_days`` calendar days ending at
+    the country's last report day; the trend is that mean minus the mean of
+    the ``window_days`` before it, per day. Day ``h`` ahead is forecast as
+    ``level + trend * h``, floored at 0 (a count cannot fall below zero).
+    Countries without new cases in the last window get no forecast.
+
+    Everything is one aggregation per country over its own daily rows; the
+    horizon is expanded with ``sequence``, so no Python runs per row.
+    """
+    daily = country_daily_confirmed(_cases(spark, tables_dir))
+    last = daily.groupBy("country_region").agg(F.max("report_date").alias("_last"))
+    lagged = daily.join(last, "country_region").withColumn(
+        "_age", F.date_diff(F.col("_last"), F.col("report_date")))
+    stats = lagged.groupBy("country_region", "_last").agg(
+        F.avg(F.when(F.col("_age") < window_days, F.col("new_cases"))).alias("level"),
+        F.avg(F.when((F.col("_age") >= window_days) & (F.col("_age") < 2 * window_days),
+                     F.col("new_cases"))).alias("_prior"))
+    trend = F.coalesce((F.col("level") - F.col("_prior")) / float(window_days), F.lit(0.0))
+    ahead = stats.where(F.col("level").isNotNull()).select(
+        "country_region", "_last", "level", trend.alias("trend"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    value = F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * F.col("horizon"))
+    return ahead.select("country_region",
+                        F.date_add(F.col("_last"), F.col("horizon")).alias("forecast_date"),
+                        F.col("horizon").cast("int").alias("horizon"),
+                        value.alias("new_cases_forecast"))
