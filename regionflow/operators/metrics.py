@@ -90,14 +90,16 @@ def wide_to_reports(wide: DataFrame, keys: Sequence[str], value: str = "confirme
                     prefix: str = "d_") -> DataFrame:
     """Unpivot one column per day into one row per key and day; NULL cells give no row.
 
-    ``unpivot`` expands each wide row in place (no shuffle); the day names
-    become dates with one map lookup, not one parse per row.
+    Each wide row becomes one array of its day values, exploded with its
+    position in place (no shuffle); the position indexes a literal array of
+    the days' dates. This keeps the generated code small however many day
+    columns there are, unlike one projection or struct per day.
     """
     days = day_columns(wide.columns, prefix)
-    long = wide.unpivot(list(keys), days, "_day", value)
-    day_map = F.create_map(*[x for d in days for x in (F.lit(d), F.lit(_day_of(d, prefix)))])
-    return long.where(F.col(value).isNotNull()).select(
-        *keys, F.element_at(day_map, F.col("_day")).alias("date"), value)
+    dates = F.array(*[F.lit(_day_of(d, prefix)) for d in days])
+    cells = F.posexplode(F.array(*[F.col(f"`{d}`") for d in days])).alias("_pos", value)
+    long = wide.select(*keys, cells).where(F.col(value).isNotNull())
+    return long.select(*keys, F.element_at(dates, F.col("_pos") + 1).alias("date"), value)
 
 
 def reports_to_wide(reports: DataFrame, keys: Sequence[str], date: str, value: str,
