@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from regionflow.operators.reports import AREA_KEYS, REPORT_COLUMNS, area_rows
 from regionflow.plans.upserts import CURRENT_COLUMNS, merge_reports
 from regionflow.sinks.tables import upsert_by_partition
+from regionflow.sources.csv import CSV_READ_OPTIONS
 from regionflow.sources.report_lines import accepted_case_rows, classify_lines, rejected_lines
 
 
@@ -56,6 +57,27 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def incremental_file_load(spark: SparkSession, landing: str, schema: StructType | str, target: str,
+                          checkpoint: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the rows of CSV files landing in ``landing`` to ``target``, each file once.
+
+    Files are read with a header and the given schema (quoted fields, doubled
+    quotes). ``transform`` shapes each batch before it is written. Rerunning
+    after a stop picks up only files not yet committed in ``checkpoint``.
+    """
+    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.csv(landing)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(transform(batch) if transform else batch, target, batch_id)
+
+    _run(stream, checkpoint, handle, max_files_per_trigger)
+    return spark.read.parquet(target).drop("batch")
+
+
 def incremental_report_load(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Load report lines landed as files (each holding whole report files) into the case table.

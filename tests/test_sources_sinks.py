@@ -126,3 +126,16 @@ def test_incremental_load_takes_each_file_once(spark):
     final = file_loads.incremental_report_load(spark, landing, target, ckpt)
     got = sorted((r["source_file"], r["line_no"], r["province_state"], r["confirmed"]) for r in final.collect())
     assert got == [("d/01-01-2021.csv", 2, "P", 5), ("d/01-02-2021.csv", 2, "Q", 7)]
+
+
+def test_incremental_csv_load_restarts_without_duplicates(spark):
+    root = tempfile.mkdtemp()
+    landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
+    os.makedirs(landing)
+    _write(landing, "a.csv", 'location,n\n"X, y",1\nZ,2\n')
+    schema = "location string, n long"
+    assert file_loads.incremental_file_load(spark, landing, schema, target, ckpt).count() == 2
+    assert file_loads.incremental_file_load(spark, landing, schema, target, ckpt).count() == 2
+    _write(landing, "b.csv", "location,n\nW,3\n")
+    out = file_loads.incremental_file_load(spark, landing, schema, target, ckpt)
+    assert sorted((r["location"], r["n"]) for r in out.collect()) == [("W", 3), ("X, y", 1), ("Z", 2)]
