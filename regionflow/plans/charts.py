@@ -9,24 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionflow.operators.columns import recode_aliases as recode
-from regionflow.operators.metrics import day_columns, wide_to_reports as unpivot_days
+from regionflow.operators.metrics import day_columns
+from regionflow.operators.metrics import reports_to_wide as pivot_days
+from regionflow.operators.metrics import wide_to_reports as unpivot_days
+from regionflow.operators.reports import country_daily_confirmed
 from regionflow.operators.relational import lookup_left, unmatched_rows, wide_group_sum
 from regionflow.session import run_folder
 from regionflow.sinks.files import csv_export, split_export
 from regionflow.sources.csv import csv_scan
 from regionflow.sources.tables import read_table
 
-# Identifier and coordinate columns of the wide series; never summed.
-WIDE_ID_COLUMNS = ("uid", "iso2", "iso3", "code3", "fips", "admin2", "province_state",
-                   "country_region", "lat", "long_", "combined_key")
-
-
 def country_wide_totals(spark: SparkSession, tables_dir: str, miss_default: str | None = None,
                         target_dir: str | None = None) -> DataFrame:
     """Chart table: one row per country, one column per day, then region and flag image.
 
-    Provinces are summed per day in one partial/final aggregate over all day
-    columns (an all-NULL group gives 0); the lookup is a checked broadcast
+    Provinces are summed per day in one partial/final aggregate over the
+    ``d_yyyy_mm_dd`` columns only, so identifier columns such as ``uid`` and
+    ``code3`` are never summed (an all-NULL group gives 0); the lookup is a checked broadcast
     left join. A country missing from the lookup gets NULL region and image,
     or ``miss_default`` when given. The table is also written as CSV.
     """
@@ -136,3 +135,14 @@ def cases_vaccine_extracts(spark: SparkSession, tables_dir: str,
     split_export(written, "location", chosen, extracts_path)
     back = csv_scan(spark, extracts_path, EXTRACT_DDL, partitioned=True)
     return back.select(F.col("location").alias("extract"), *EXTRACT_COLUMNS[1:])
+
+
+def reports_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country daily confirmed as a wide series: one row per country, one column per report day.
+
+    The day list (bounded by the calendar, not by rows) is read first and
+    passed to the pivot, so the column set is explicit and stable.
+    """
+    daily = country_daily_confirmed(read_table(spark, tables_dir, "case_reports"))
+    days = [r[0] for r in daily.select("report_date").distinct().orderBy("report_date").collect()]
+    return pivot_days(daily, ["country_region"], "report_date", "confirmed", days)

@@ -162,7 +162,8 @@ def union_by_header(spark: SparkSession, path: str, schema_for=None) -> DataFram
         groups.setdefault(row["header"], []).append(row["file_path"])
     frames = []
     for header, files in sorted(groups.items()):
-        schema = schema_for(header) if schema_for else None
-        frames.append(csv_scan(spark, files[0], schema) if len(files) == 1 and schema
-                      else spark.read.options(**CSV_READ_OPTIONS).csv(files, schema=schema))
+        reader = spark.read.options(**CSV_READ_OPTIONS)
+        if schema_for is not None:
+            reader = reader.schema(_schema(schema_for(header)))
+        frames.append(reader.csv(files))
     return union_by_name(frames)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 
 from regionflow.operators.metrics import day_columns
+from regionflow.operators.metrics import wide_to_reports as unpivot
 from regionflow.plans import cases, charts, reference_sql, vaccines
 
 
@@ -106,3 +107,11 @@ def test_recode_aliases_default_map_only_fixes_misses(spark, sf001):
     for idx, old in flags.items():
         if out[idx] != old:
             assert old not in feed and out[idx] in feed
+
+
+def test_reports_to_wide_round_trip(spark, duck, sf001):
+    wide = charts.reports_to_wide(spark, sf001)
+    back = {(r["country_region"], r["date"]): r["confirmed"]
+            for r in unpivot(wide, ["country_region"]).collect()}
+    want = {(c, d): v for c, d, v, _ in duck.sql(reference_sql("country_daily_new_cases")).fetchall()}
+    assert back == want
