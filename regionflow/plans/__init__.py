@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement of what job ``name`` computes, or raise ``FileNotFoundError``."""
     path = resources.files("regionflow.plans").joinpath("sql", f"{name}.sql")
     if not path.is_file():
@@ -17,7 +17,7 @@ def reference_sql(name: str) -> str:
     return path.read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all jobs that come with a SQL statement."""
     folder = resources.files("regionflow.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -1,7 +1,7 @@
 """Case-report jobs: daily series, latest totals, roll-ups and rankings.
 
 Each job takes the session and the folder holding the feed tables, and
-returns a DataFrame; nothing is collected to the driver except, where a
+returns a DataFrame; nothing is collected to the Spark driver except, where a
 parameter is left to default, one scalar (such as the latest report day).
 All of them start from the per-area report rule in
 ``regionflow.operators.reports``.

@@ -128,9 +128,9 @@ def csv_skip_bad_rows(spark: SparkSession, path: str, schema: StructType | str,
                 for i, n in enumerate(names)]
     if not ragged:
         problems.append(F.when(F.col("_n") != len(names), F.lit("field count")))
-    judged = staged.withColumn("reason", F.concat_ws("; ", *problems))
-    accepted = judged.where(F.col("reason") == "").select(*names)
-    rejected = judged.where(F.col("reason") != "").select("file_name", "line", "reason")
+    marked = staged.withColumn("reason", F.concat_ws("; ", *problems))
+    accepted = marked.where(F.col("reason") == "").select(*names)
+    rejected = marked.where(F.col("reason") != "").select("file_name", "line", "reason")
     return accepted, rejected
 
 
@@ -155,7 +155,7 @@ def union_by_header(spark: SparkSession, path: str, schema_for=None) -> DataFram
     A plain multi-file read binds every file by the first file's header; here
     files are grouped by their own header, each group is read with that
     header, and groups are unioned by name (missing columns become NULL).
-    Only the file-to-header map, one row per file, reaches the driver.
+    Only the file-to-header map, one row per file, reaches the Spark driver.
     """
     groups: dict[str, list[str]] = {}
     for row in file_first_lines(spark, path).collect():

@@ -89,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind (header, blank, accepted, rejected), reason and typed fields.
 
     Columns: file_name, line_no, kind, reason, then the target columns. The
-    work is split into successive projections (split, pick, convert, judge),
+    work is split into successive projections (split, pick, convert, mark),
     each referring to the previous one's columns, so every conversion is
     evaluated once per line.
     """
@@ -114,7 +114,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     failures = [F.when(F.col(f"_raw_{n}").isNotNull() & F.col(n).isNull(),
                        F.concat(F.lit(f"bad {n}: "), F.col(f"_raw_{n}")))
                 for n, t in CASE_COLUMNS if t != "string"]
-    judged = typed.withColumn("_why", F.concat_ws("; ", *failures))
+    marked = typed.withColumn("_why", F.concat_ws("; ", *failures))
     kind = (F.when(F.col("header").isNull(), "rejected")
             .when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), "header")
             .when(F.trim(F.col("text")) == "", "blank")
@@ -122,7 +122,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .otherwise("accepted"))
     why = (F.when(F.col("header").isNull(), F.lit("file has no header line"))
            .when(kind == "rejected", F.col("_why")))
-    return judged.select("file_name", "line_no", kind.alias("kind"), why.alias("reason"),
+    return marked.select("file_name", "line_no", kind.alias("kind"), why.alias("reason"),
                          *[n for n, _ in CASE_COLUMNS])
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 
 from regionflow.operators.metrics import day_columns
 from regionflow.operators.metrics import wide_to_reports as unpivot
-from regionflow.plans import cases, charts, reference_sql, vaccines
+from regionflow.plans import cases, charts, sql_statement, vaccines
 
 
 def test_approx_distinct_within_five_percent(spark, duck, sf001):
@@ -22,7 +22,7 @@ def test_approx_distinct_within_five_percent(spark, duck, sf001):
 
 
 def test_approx_quantiles_rank_bound(spark, duck, sf001):
-    daily = duck.sql(reference_sql("country_daily_new_cases")).df()
+    daily = duck.sql(sql_statement("country_daily_new_cases")).df()
     daily = daily[daily["new_cases"].notna()]
     got = {r["country_region"]: r for r in cases.approx_new_case_quantiles(spark, sf001).collect()}
     assert set(got) == set(daily["country_region"])
@@ -40,7 +40,7 @@ def test_approx_quantiles_rank_bound(spark, duck, sf001):
 
 
 def test_forecast_matches_brute_force(spark, duck, sf001):
-    daily = duck.sql(reference_sql("country_daily_new_cases")).df()
+    daily = duck.sql(sql_statement("country_daily_new_cases")).df()
     want = {}
     for country, g in daily.groupby("country_region"):
         last = g["report_date"].max()
@@ -113,5 +113,5 @@ def test_reports_to_wide_round_trip(spark, duck, sf001):
     wide = charts.reports_to_wide(spark, sf001)
     back = {(r["country_region"], r["date"]): r["confirmed"]
             for r in unpivot(wide, ["country_region"]).collect()}
-    want = {(c, d): v for c, d, v, _ in duck.sql(reference_sql("country_daily_new_cases")).fetchall()}
+    want = {(c, d): v for c, d, v, _ in duck.sql(sql_statement("country_daily_new_cases")).fetchall()}
     assert back == want
