@@ -144,10 +144,11 @@ def streaming_country_totals(spark: SparkSession, landing: str, target: str, che
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-country daily totals over streamed case rows, right even when old days arrive late.
 
-    Two tables are kept, both partitioned by report day: the resolved report
-    per area and day (merged by maximum), and the country totals, recomputed
-    only for the days a batch touched. A late row for an old day therefore
-    rewrites just that day's partitions.
+    Two tables are kept. The resolved report per area and day is partitioned
+    by report day and merged by maximum, so a late row rewrites only its day.
+    The country totals (one row per country and day, small at any scale) are
+    partitioned by month and recomputed only for the months a batch touched;
+    the months' days are read back with a partition filter, not a full scan.
     """
     reports_path = os.path.join(target, "area_reports")
     totals_path = os.path.join(target, "country_totals")
@@ -156,13 +157,15 @@ def streaming_country_totals(spark: SparkSession, landing: str, target: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = merge_reports(None, area_rows(batch)).select(*CURRENT_COLUMNS)
         current = upsert_by_partition(resolved, reports_path, "report_date", merge_reports)
-        touched = resolved.select("report_date").distinct()
-        days = current.join(touched, "report_date", "left_semi")
+        month = F.trunc("report_date", "month")
+        months = [r[0] for r in resolved.select(month).distinct().collect()]
+        days = current.where(month.isin(months))
         totals = days.groupBy("country_region", "report_date").agg(
             F.count(F.lit(1)).alias("areas"), F.sum("confirmed").alias("confirmed"),
-            F.sum("deaths").alias("deaths"))
-        (totals.repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(totals_path))
+            F.sum("deaths").alias("deaths")).withColumn("report_month", month)
+        (totals.repartition("report_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("report_month").parquet(totals_path))
 
     _run(stream, checkpoint, handle, max_files_per_trigger)
     return spark.read.parquet(totals_path).select("country_region", "report_date", "areas",
