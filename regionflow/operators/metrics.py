@@ -24,12 +24,13 @@ def dose_counts(doses: DataFrame, keys: Sequence[str], person: str = "person_id"
 
     Records repeated with the same ``record`` id count once. A person is fully
     vaccinated in a group when their record count there reaches their largest
-    ``required``. The distinct count is planned as a map-side de-duplication
-    on (keys, person, record) and one shuffle on (keys, person); the outer
-    aggregate is pre-aggregated per partition, so a place holding a third of
-    all doses still spreads over many tasks until its last, one-row merge.
+    ``required``. Rows are hash-partitioned once on (keys, person); that
+    partitioning already clusters both the per-record de-duplication and the
+    per-person count, so the distinct count needs no shuffle of its own. The
+    person key spreads a place holding a third of all doses over all tasks,
+    and the outer per-place aggregate is pre-aggregated per partition.
     """
-    per_person = doses.groupBy(*keys, person).agg(
+    per_person = doses.repartition(*keys, person).groupBy(*keys, person).agg(
         F.count_distinct(record).alias("_n"), F.max(required).alias("_req"))
     return per_person.groupBy(*keys).agg(
         F.sum("_n").alias("total_doses"),
