@@ -94,11 +94,12 @@ def wide_to_reports(wide: DataFrame, keys: Sequence[str], value: str = "confirme
     Each wide row becomes one array of its day values, exploded with its
     position in place (no shuffle); the position indexes a literal array of
     the days' dates. This keeps the generated code small however many day
-    columns there are, unlike one projection or struct per day.
+    columns there are, unlike one projection or struct per day; both arrays
+    are built from one SQL text each, so the plan is made in a few JVM calls.
     """
     days = day_columns(wide.columns, prefix)
-    dates = F.array(*[F.lit(_day_of(d, prefix)) for d in days])
-    cells = F.posexplode(F.array(*[F.col(f"`{d}`") for d in days])).alias("_pos", value)
+    dates = F.expr("array(" + ", ".join(f"DATE'{_day_of(d, prefix)}'" for d in days) + ")")
+    cells = F.expr("posexplode(array(" + ", ".join(f"`{d}`" for d in days) + f")) AS (_pos, `{value}`)")
     long = wide.select(*keys, cells).where(F.col(value).isNotNull())
     return long.select(*keys, F.element_at(dates, F.col("_pos") + 1).alias("date"), value)
 
@@ -112,4 +113,5 @@ def reports_to_wide(reports: DataFrame, keys: Sequence[str], date: str, value: s
     """
     labels = {d: f"{prefix}{d:%Y_%m_%d}" for d in days}
     wide = reports.groupBy(*keys).pivot(date, list(days)).agg(F.sum(value))
-    return wide.select(*keys, *[F.col(f"`{d.isoformat()}`").alias(labels[d]) for d in days])
+    return wide.selectExpr(*[f"`{k}`" for k in keys],
+                           *[f"`{d.isoformat()}` AS `{labels[d]}`" for d in days])

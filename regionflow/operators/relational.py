@@ -103,11 +103,14 @@ def group_max(df: DataFrame, keys: Sequence[str], col: str, alias: str | None =
 def wide_group_sum(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Sum many value columns per key in one pass; an all-NULL group gives 0.
 
-    One ``select`` of aggregates (not a loop of ``withColumn``) keeps the plan
-    a single partial/final aggregate however many columns there are.
+    One aggregate over all columns keeps the plan a single partial/final
+    aggregate however many columns there are. The expressions are handed to
+    Spark as one map and one list of SQL texts, so building the plan costs
+    two calls into the JVM rather than several per column.
     """
-    aggs = [F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).alias(c) for c in value_cols]
-    return df.groupBy(*keys).agg(*aggs)
+    summed = df.groupBy(*keys).agg({c: "sum" for c in value_cols})
+    return summed.selectExpr(*[f"`{k}`" for k in keys],
+                             *[f"coalesce(`sum({c})`, 0) AS `{c}`" for c in value_cols])
 
 
 def distinct_keys(df: DataFrame, col: str) -> DataFrame:

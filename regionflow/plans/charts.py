@@ -36,8 +36,7 @@ def country_wide_totals(spark: SparkSession, tables_dir: str, miss_default: str
     out = lookup_left(totals, flags, {"country_region": "country_name"}, ["region", "image_url"],
                       default=miss_default, first_by="idx")
     folder = target_dir or run_folder(spark, "country_wide_totals")
-    csv_export(out, os.path.join(folder, "country_wide_totals_csv"))
-    return out
+    return _write_wide(out, os.path.join(folder, "country_wide_totals_csv"))
 
 
 def state_wide_totals(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -46,8 +45,13 @@ def state_wide_totals(spark: SparkSession, tables_dir: str, target_dir: str | No
     out = wide_group_sum(wide.where(F.col("province_state").isNotNull()),
                          ["country_region", "province_state"], day_columns(wide.columns))
     folder = target_dir or run_folder(spark, "state_wide_totals")
-    csv_export(out, os.path.join(folder, "state_wide_totals_csv"))
-    return out
+    return _write_wide(out, os.path.join(folder, "state_wide_totals_csv"))
+
+
+def _write_wide(df: DataFrame, path: str) -> DataFrame:
+    """Write a chart table as CSV and return it read back, so callers do not recompute it."""
+    csv_export(df, path)
+    return csv_scan(df.sparkSession, path, df.schema)
 
 
 def country_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
+
