@@ -8,6 +8,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 from regionflow.sinks.files import csv_export, split_export
 from regionflow.sinks.tables import table_refresh, upsert_by_partition
@@ -139,3 +141,13 @@ def test_incremental_csv_load_restarts_without_duplicates(spark):
     _write(landing, "b.csv", "location,n\nW,3\n")
     out = file_loads.incremental_file_load(spark, landing, schema, target, ckpt)
     assert sorted((r["location"], r["n"]) for r in out.collect()) == [("W", 3), ("X, y", 1), ("Z", 2)]
+
+
+def test_refresh_with_missing_column_leaves_table_intact(spark):
+    folder = tempfile.mkdtemp()
+    path = os.path.join(folder, "t")
+    schema = StructType.fromDDL("k string, v long")
+    table_refresh(spark.createDataFrame([("a", 1)], schema), path, schema)
+    with pytest.raises(ValueError):
+        table_refresh(spark.createDataFrame([("b",)], "k string"), path, schema)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a", 1)]
