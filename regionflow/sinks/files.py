@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Writer options that keep text as given: quotes escaped by doubling, blanks kept.
 CSV_WRITE_OPTIONS = {
@@ -44,7 +43,9 @@ def split_export(df: DataFrame, key: str, chosen: DataFrame, path: str) -> None:
     One pass: rows of the chosen values (a semi join, checked broadcast of the
     chosen list by adaptive execution) are written partitioned by ``key``, so
     the value moves into the folder name ``key=value`` and out of the files.
+    Rows are rebalanced by ``key`` first, so each value gets few files while
+    a value holding a large share of rows is still split over several tasks.
     """
     picked = df.join(chosen.select(key).distinct(), key, "left_semi")
-    (picked.repartition(F.col(key)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    (picked.hint("rebalance", key).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
      .partitionBy(key).csv(path))

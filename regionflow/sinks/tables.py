@@ -81,9 +81,10 @@ def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
 
     Only the partitions the batch touches are read, merged with
     ``merge(old_rows, batch_rows)`` and rewritten (dynamic partition
-    overwrite); other partitions are not read or written. Rows are clustered
-    by the partition column before the write, so each partition gets one
-    file per write instead of one per task. The merged rows are
+    overwrite); other partitions are not read or written. Rows are
+    rebalanced by the partition column before the write: a partition gets
+    few files instead of one per task, and adaptive execution splits a
+    partition too large for one task (a hot day) over several. The merged rows are
     checkpointed to the shared checkpoint folder before the overwrite, so the
     write never reads the files it replaces. ``merge`` must be idempotent for
     reruns of a batch to change nothing.
@@ -102,7 +103,7 @@ def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
         old = current.join(touched, partition_col, "left_semi").select(*batch.columns)
         merged = merge(old, batch)
     merged = merged.select(*batch.columns).checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)

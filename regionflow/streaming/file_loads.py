@@ -163,7 +163,7 @@ def streaming_country_totals(spark: SparkSession, landing: str, target: str, che
         totals = days.groupBy("country_region", "report_date").agg(
             F.count(F.lit(1)).alias("areas"), F.sum("confirmed").alias("confirmed"),
             F.sum("deaths").alias("deaths")).withColumn("report_month", month)
-        (totals.repartition("report_month").write.mode("overwrite")
+        (totals.hint("rebalance", "report_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_month").parquet(totals_path))
 
