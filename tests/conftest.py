@@ -39,11 +39,30 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per feed table of ``folder``."""
     con = duckdb.connect()
     for t in FEED_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def scale_dir(request):
+    """The sf0.01 tables and the small copy with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="session")
+def scale_duck(scale_dir):
+    con = duck_views(scale_dir)
     yield con
     con.close()
 
