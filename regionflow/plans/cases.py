@@ -263,3 +263,35 @@ def new_cases_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14,
                         F.date_add(F.col("_last"), F.col("horizon")).alias("forecast_date"),
                         F.col("horizon").cast("int").alias("horizon"),
                         value.alias("new_cases_forecast"))
+
+
+def province_new_cases_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day mean of a province's daily new cases.
+
+    Province confirmed per report day sums its areas' resolved reports;
+    new cases are the change from the previous calendar day (NULL without
+    it); the mean takes the non-NULL values of the day and the six calendar
+    days before it. One row per province and report day with reports.
+    """
+    reports = area_daily_reports(_cases(spark, tables_dir)).where(F.col("province_state").isNotNull())
+    keys = ["country_region", "province_state"]
+    daily = change_from_previous_day(daily_sums(reports, keys, ["confirmed"]), keys,
+                                      "report_date", "confirmed", "new_cases")
+    w = Window.partitionBy(*keys).orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
+    return daily.select(*keys, "report_date", F.avg("new_cases").over(w).alias("new_cases_7d"))
+
+
+def region_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases per world region of the country lookup.
+
+    A region's new cases on a day sum its countries' non-NULL daily new
+    cases (each against the country's previous calendar day), so a country
+    missing a day does not show up as a fall; ``countries`` counts the
+    countries that contributed. Countries without a lookup row form a NULL
+    region; a name listed twice takes its smallest ``idx``.
+    """
+    daily = country_daily_confirmed(_cases(spark, tables_dir)).where(F.col("new_cases").isNotNull())
+    flags = read_table(spark, tables_dir, "country_flags")
+    with_region = lookup_left(daily, flags, {"country_region": "country_name"}, ["region"], first_by="idx")
+    return with_region.groupBy("region", "report_date").agg(
+        F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).alias("countries"))
