@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,14 +57,19 @@ def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_report_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Parse raw lines and replace ``folder``/cases and ``folder``/rejects in full.
 
-    The accepted and rejected rows come from one classification, which is
-    checkpointed so the raw lines are parsed once for both tables.
+    The accepted and rejected rows come from one classification, persisted
+    (memory, spilling to disk) so the raw lines are parsed once for both
+    tables. Its lineage is one scan and one parse, so a block lost with an
+    executor is simply recomputed from the raw lines.
     """
-    classified = classify_lines(lines).checkpoint(eager=True)
-    table_refresh(rejected_lines(classified), os.path.join(folder, "rejects"),
-                  StructType.fromDDL(REJECTS_DDL))
-    return table_refresh(accepted_case_rows(classified), os.path.join(folder, "cases"),
-                         StructType.fromDDL(CASE_TABLE_DDL))
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table_refresh(rejected_lines(classified), os.path.join(folder, "rejects"),
+                      StructType.fromDDL(REJECTS_DDL))
+        return table_refresh(accepted_case_rows(classified), os.path.join(folder, "cases"),
+                             StructType.fromDDL(CASE_TABLE_DDL))
+    finally:
+        classified.unpersist()
 
 
 def global_daily_cases_load(spark: SparkSession, tables_dir: str,
