@@ -26,16 +26,13 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> int:
-    """Append rows to a table, selecting the target's columns by name.
+def table_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
+    """Append rows to a table, selecting the target's columns by name and order.
 
-    Returns the number of rows written, counted from the written files so the
-    source is computed only once.
+    Only new files are written; the rows already in the table are not read.
     """
     out = df.select(*columns) if columns else df
-    before = _row_count(out.sparkSession, path)
     out.write.mode("append").parquet(path)
-    return _row_count(out.sparkSession, path) - before
 
 
 def table_refresh(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
@@ -66,15 +63,6 @@ def table_create_insert(spark: SparkSession, path: str, ddl: str, rows: Sequence
     return table_replace_as(spark.createDataFrame(list(rows), ddl), path)
 
 
-def _row_count(spark: SparkSession, path: str) -> int:
-    try:
-        return spark.read.parquet(path).count()
-    except Exception as err:  # an absent table counts as empty
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
-
-
 def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
                         merge) -> DataFrame:
     """Merge ``batch`` into a table partitioned by ``partition_col``.

@@ -32,8 +32,7 @@ from regionflow.sources.csv import CSV_READ_OPTIONS
 from regionflow.sources.report_lines import accepted_case_rows, classify_lines, rejected_lines
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-         max_files_per_trigger: int | None) -> None:
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -74,7 +73,7 @@ def incremental_file_load(spark: SparkSession, landing: str, schema: StructType
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(transform(batch) if transform else batch, target, batch_id)
 
-    _run(stream, checkpoint, handle, max_files_per_trigger)
+    _run(stream, checkpoint, handle)
     return spark.read.parquet(target).drop("batch")
 
 
@@ -94,7 +93,7 @@ def incremental_report_load(spark: SparkSession, landing: str, target: str, chec
         _write_batch(rejected_lines(classified), os.path.join(target, "rejects"), batch_id)
         classified.unpersist()
 
-    _run(stream, checkpoint, handle, max_files_per_trigger)
+    _run(stream, checkpoint, handle)
     return spark.read.parquet(os.path.join(target, "cases")).drop("batch")
 
 
@@ -136,7 +135,7 @@ def streaming_latest_snapshot(spark: SparkSession, landing: str, target: str, ch
             merged = fresh
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
-    _run(stream, checkpoint, handle, max_files_per_trigger)
+    _run(stream, checkpoint, handle)
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
@@ -167,6 +166,6 @@ def streaming_country_totals(spark: SparkSession, landing: str, target: str, che
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_month").parquet(totals_path))
 
-    _run(stream, checkpoint, handle, max_files_per_trigger)
+    _run(stream, checkpoint, handle)
     return spark.read.parquet(totals_path).select("country_region", "report_date", "areas",
                                                    "confirmed", "deaths")
