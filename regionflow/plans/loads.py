@@ -187,15 +187,16 @@ def vaccination_feeds_load(spark: SparkSession, tables_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     """Append each vaccination feed unchanged to its own table; report rows loaded.
 
-    The counts are taken from the written tables, so they prove what landed.
+    Each feed's table keeps the feed's schema. ``rows`` counts the rows of
+    this load (every input row, repeats included), not rows already in a
+    table that was appended to before.
     """
     folder = _folder(spark, "vaccination_feeds_load", target_dir)
     counts = []
     for feed in VACCINATION_FEEDS:
-        path = os.path.join(folder, feed)
-        table_append(read_table(spark, tables_dir, feed), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(feed).alias("feed"), "rows"))
+        rows = read_table(spark, tables_dir, feed)
+        table_append(rows, os.path.join(folder, feed))
+        counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "rows"))
     return union_by_name(counts)
 
 
