@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from regionflow.functions.dates import parse_date, parse_report_timestamp
+from regionflow.functions.casts import cast_columns
+from regionflow.functions.dates import format_date, parse_date, parse_report_timestamp
 from regionflow.operators import columns, metrics, relational, timeseries
 from regionflow.operators.reports import area_daily_reports, latest_area_reports
 
@@ -187,3 +188,38 @@ def test_union_by_name_fills_missing(spark):
     out = relational.union_by_name([a, b])
     assert out.columns == ["k", "a", "b", "c"]
     assert sorted(tuple(r) for r in out.collect()) == [("k1", 1, 2, None), ("k2", None, 3, 4)]
+
+
+def test_simple_column_operators(spark):
+    df = spark.createDataFrame([("IN", "a", 1), ("US", "b", 2), (None, "c", 3)], "location string, k string, v int")
+    assert [r["k"] for r in columns.filter_equals(df, "location", "IN").collect()] == ["a"]
+    sliced = columns.slice_location(df, "location", "US")
+    assert sliced.columns == ["k", "v"] and sliced.count() == 1
+    added = columns.add_constant_column(df, "region", "")
+    assert {r["region"] for r in added.collect()} == {""}
+    updated = columns.conditional_update(df, "v", df["k"] == "a", 0)
+    assert sorted(r["v"] for r in updated.collect()) == [0, 2, 3]
+    assert columns.select_columns(df, "v", "k").columns == ["v", "k"]
+    renamed = columns.rename_columns(df, {"k": "K", "v": "k"})
+    assert renamed.columns == ["location", "K", "k"]
+
+
+def test_relational_helpers(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z")], "k string, t int, s string")
+    assert sorted(tuple(r) for r in relational.group_max(df, ["k"], "t").collect()) == [("a", 3), ("b", 2)]
+    assert sorted(r["k"] for r in relational.distinct_keys(df, "k").collect()) == ["a", "b"]
+    assert relational.row_count(df) == 3
+    cat = {r["k"]: r["s"] for r in relational.string_concat_agg(df, ["k"], "s", "t").collect()}
+    assert cat == {"a": "xy", "b": "z"}
+    dim = spark.createDataFrame([("a",)], "name string")
+    assert [r["k"] for r in relational.except_keys(df, dim, "k", "name").collect()] == ["b"]
+    ordered = [r["t"] for r in relational.sort_by_key(df, "t").collect()]
+    assert ordered == [1, 2, 3]
+
+
+def test_format_date_and_cast_columns(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 3, 4, 5, 6), "3.0", "3.5", 2.0, "x")],
+                               "ts timestamp_ntz, a string, b string, c double, d string")
+    assert df.select(format_date("ts")).first()[0] == "2021-03-04"
+    out = cast_columns(df, {"a": "bigint", "b": "bigint", "c": "bigint", "d": "double"}).first()
+    assert (out["a"], out["b"], out["c"], out["d"]) == (3, None, 2, None)

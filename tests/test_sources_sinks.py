@@ -11,8 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from regionflow.sinks.files import csv_export, split_export
-from regionflow.sinks.tables import table_refresh, upsert_by_partition
+from regionflow.sinks.files import csv_export, gzip_landing, split_export
+from regionflow.sinks.tables import (
+    table_create_insert,
+    table_refresh,
+    table_replace_as,
+    upsert_by_partition,
+)
 from regionflow.sources import csv
 from regionflow.streaming import file_loads
 
@@ -151,3 +156,39 @@ def test_refresh_with_missing_column_leaves_table_intact(spark):
     with pytest.raises(ValueError):
         table_refresh(spark.createDataFrame([("b",)], "k string"), path, schema)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a", 1)]
+
+
+def test_positional_load_binds_by_position_without_quotes(spark):
+    folder = tempfile.mkdtemp()
+    path = _write(folder, "p.csv", "whatever,names\nx,1\n\"y\",2\n")
+    rows = sorted(tuple(r) for r in csv.csv_positional_load(spark, path, "k string, n long").collect())
+    assert rows == [('"y"', 2), ("x", 1)]
+
+
+def test_glob_scan_reads_matching_files_only(spark):
+    folder = tempfile.mkdtemp()
+    _write(folder, "a-1.csv", "k,n\na,1\n")
+    _write(folder, "a-2.csv", "k,n\nb,2\n")
+    _write(folder, "other.csv", "k,n\nc,3\n")
+    df = csv.csv_glob_scan(spark, os.path.join(folder, "a-*.csv"), "k string, n long")
+    assert sorted(r["k"] for r in df.collect()) == ["a", "b"]
+
+
+def test_gzip_landing_and_pattern_scan(spark):
+    folder = tempfile.mkdtemp()
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    gzip_landing(df, os.path.join(folder, "land"))
+    assert any(f.endswith(".csv.gz") for f in os.listdir(os.path.join(folder, "land")))
+    back = csv.csv_gzip_pattern_scan(spark, os.path.join(folder, "land"), r"part-.*\.csv\.gz", "k string, n long")
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1), ("b", 2)]
+    none = csv.csv_gzip_pattern_scan(spark, os.path.join(folder, "land"), r"nothing-.*", "k string, n long")
+    assert none.count() == 0
+
+
+def test_create_insert_and_replace(spark):
+    folder = tempfile.mkdtemp()
+    path = os.path.join(folder, "smoke")
+    out = table_create_insert(spark, path, "id long, name string", [(1, "a"), (2, "b"), (3, "c")])
+    assert out.count() == 3 and dict(out.dtypes) == {"id": "bigint", "name": "string"}
+    replaced = table_replace_as(spark.createDataFrame([("x",)], "other string"), path)
+    assert replaced.columns == ["other"] and replaced.count() == 1
