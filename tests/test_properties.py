@@ -8,6 +8,7 @@ import os
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from regionflow.operators import relational
 from regionflow.operators.reports import area_daily_reports
 from regionflow.plans import cases, loads
 from tests.conftest import data_dir
@@ -64,3 +65,19 @@ def test_area_report_rule_matches_brute_force(spark, rows):
            (r["last_update"], r["confirmed"], r["deaths"], r["recovered"], r["active"])
            for r in area_daily_reports(df).collect()}
     assert got == _brute(rows)
+
+
+names = st.sampled_from(["a", "b", "c", "a ", "", None])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(facts=st.lists(st.tuples(names, st.integers(0, 9)), min_size=1, max_size=10),
+       dims=st.sets(st.sampled_from(["a", "b", "x", ""]), max_size=3))
+def test_inner_and_unmatched_split_the_facts(spark, facts, dims):
+    fact = spark.createDataFrame(facts, "state string, v int")
+    dim = spark.createDataFrame([(d, d.upper()) for d in dims] or [("zz", "ZZ")], "province_state string, code string")
+    matched = relational.enrich_inner(fact, dim, {"state": "province_state"}, ["code"])
+    missed = relational.unmatched_rows(fact, dim, {"state": "province_state"})
+    got = sorted([(r["state"], r["v"]) for r in matched.collect()] + [(r["state"], r["v"]) for r in missed.collect()],
+                 key=str)
+    assert got == sorted(facts, key=str)
