@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
+# Split points of a CSV line: commas followed by an even number of quotes.
+CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,3 +40,8 @@ def split_list(c: str | Column, sep: str = ",") -> Column:
     """A separated list in one text field to an array of trimmed, non-empty names."""
     parts = F.transform(F.split(_as_col(c), sep), lambda x: F.trim(x))
     return F.filter(parts, lambda x: x != "")
+
+
+def csv_fields(c: str | Column) -> Column:
+    """A CSV line's fields as an array, split on commas outside double quotes (quotes kept)."""
+    return F.split(_as_col(c), CSV_FIELD_SPLIT, -1)

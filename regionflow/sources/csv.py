@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regionflow.functions.casts import parse_count
-from regionflow.functions.text import BOM, header_key, strip_line
+from regionflow.functions.text import BOM, csv_fields, header_key, strip_line
 from regionflow.operators.relational import union_by_name
 
 # Reader options: a header line, RFC 4180 quoting with doubled quotes, text kept as given.
@@ -114,7 +114,7 @@ def csv_skip_bad_rows(spark: SparkSession, path: str, schema: StructType | str,
     line_keys = F.transform(F.split("line", ","), lambda x: header_key(x))
     body = lines.where((F.trim("line") != "") & (line_keys != header_keys))
     fields = F.from_csv(F.col("line"), text_schema, {"quote": '"', "escape": '"'})
-    count = F.size(F.split(F.col("line"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
+    count = F.size(csv_fields("line"))
     parsed = body.select("file_name", "line", fields.alias("_f"), count.alias("_n"))
     raw = [F.nullif(F.col(f"_f.c{i}"), F.lit("")) for i in range(len(names))]
     typed = []

@@ -10,11 +10,13 @@ lines, quote fields holding commas, and carry counts such as ``x`` or
 The loader binds fields **by header name, per file**: each file's line 1 is
 normalised (case, '/', ' ' and '_' ignored) and turned into one position per
 target column. Lines are joined to their file's header row (one row per
-file, broadcast by adaptive execution when small), split with Spark's CSV
-parser (``from_csv``: quotes, doubled quotes) and converted column by column
-with non-failing casts. A line is rejected, with its reason, when any
-non-empty field fails to convert; short lines get NULLs and extra fields are
-ignored. Nothing leaves the JVM: no Python runs per line.
+file, broadcast by adaptive execution when small), split on the commas that
+lie outside double quotes, unquoted (a doubled quote is a quote) and
+converted column by column with non-failing casts. A line is rejected, with
+its reason, when any non-empty field fails to convert; short lines get NULLs
+and extra fields are ignored. Nothing leaves the JVM: no Python runs per
+line, and a line's fields form one variable-length array, so a wide or
+ragged layout costs no extra columns.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.casts import parse_count, parse_double
 from regionflow.functions.dates import parse_report_timestamp
-from regionflow.functions.text import BOM, header_key, strip_line
+from regionflow.functions.text import BOM, csv_fields, header_key, strip_line
 
 # Target columns of the case table and their types, in table order.
 CASE_COLUMNS = (
@@ -47,10 +49,6 @@ CASE_COLUMNS = (
 CASE_TABLE_DDL = "source_file string, line_no bigint, " + ", ".join(
     f"{n} {t}" for n, t in CASE_COLUMNS)
 
-# Split points of a CSV line: commas followed by an even number of quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def _key_of(name: str) -> str:
     return name.lower().replace("_", "").replace("/", "").replace(" ", "")
 
@@ -98,7 +96,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines)
     joined = clean.join(headers, "file_name", "left")
 
-    fields = F.split(F.col("text"), CSV_FIELD_SPLIT, -1)
+    fields = csv_fields("text")
     split = joined.select("file_name", "line_no", "text", "header",
                           *[F.col(f"_pos_{n}") for n, _ in CASE_COLUMNS], fields.alias("_a"))
     picked = split.select(
