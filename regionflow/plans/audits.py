@@ -35,9 +35,8 @@ def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rather than a distinct count, so each level is pre-aggregated map-side.
     """
     keys = [*AREA_KEYS, "report_date"]
-    versions = _keyed_rows(spark, tables_dir).groupBy(
-        *keys, "confirmed", "deaths", "recovered", "active").agg(
-        F.min("confirmed").alias("_c"))
+    versions = _keyed_rows(spark, tables_dir).select(
+        *keys, "confirmed", "deaths", "recovered", "active").distinct()
     return versions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("confirmed").alias("min_confirmed"),
@@ -134,3 +133,19 @@ def test_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     pos = F.when((F.col("_has") > 0) & (denom > 0),
                  (F.col("confirmed") - F.col("_c7")).cast("double") / denom.cast("double"))
     return prior.select("province_state", "report_date", "confirmed", "tests", pos.alias("positivity_7d"))
+
+
+def area_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of report days missing inside an area's reporting span.
+
+    Each area's distinct report days are ordered; a gap is every stretch of
+    calendar days between two consecutive report days. One row per gap:
+    gap_start, gap_end and missing_days. The window holds one area's days.
+    """
+    days = _keyed_rows(spark, tables_dir).select(*AREA_KEYS, "report_date").distinct()
+    w = Window.partitionBy(*AREA_KEYS).orderBy("report_date")
+    nxt = days.withColumn("_next", F.lead("report_date").over(w))
+    gaps = nxt.where(F.date_diff("_next", "report_date") > 1)
+    return gaps.select(*AREA_KEYS, F.date_add("report_date", 1).alias("gap_start"),
+                       F.date_sub("_next", 1).alias("gap_end"),
+                       (F.date_diff("_next", "report_date") - 1).cast("int").alias("missing_days"))

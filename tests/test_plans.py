@@ -20,7 +20,7 @@ READ_ONLY_JOBS = {
     "area_daily_reports": cases.area_daily_reports_job,
     **{n: getattr(audits, n) for n in (
         "duplicate_reports", "report_revisions", "stale_reports", "reports_wide_reconcile",
-        "column_drift_audit", "us_state_daily_totals", "test_positivity")},
+        "column_drift_audit", "us_state_daily_totals", "test_positivity", "area_reporting_gaps")},
     **{n: getattr(loads, n) for n in ("report_rejects_by_file", "header_layouts_by_file")},
     **{n: getattr(vaccines, n) for n in (
         "daily_change_raw", "interpolate_daily", "smoothed_daily", "vaccination_corrections",
