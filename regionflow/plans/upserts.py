@@ -48,7 +48,7 @@ def day_batches(first: dt.date, last: dt.date, days_per_batch: int) -> list[tupl
     return out
 
 
-def case_report_upsert(spark: SparkSession, tables_dir: str, days_per_batch: int = 200,
+def case_report_upsert(spark: SparkSession, tables_dir: str, days_per_batch: int = 280,
                        target_dir: str | None = None) -> DataFrame:
     """Merge the case feed into a persistent current table, batch by batch of report days.
 
