@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regionflow.functions.dates import monday_of
-from regionflow.operators.relational import lookup_left
+from regionflow.functions.dates import file_day, monday_of
+from regionflow.operators.relational import lookup_left, small_side
 from regionflow.operators.reports import (
     AREA_KEYS,
     area_daily_reports,
@@ -24,7 +24,6 @@ from regionflow.operators.reports import (
     daily_sums,
     latest_area_reports,
 )
-from regionflow.operators.relational import small_side
 from regionflow.sources.tables import read_table
 
 
@@ -138,7 +137,6 @@ def latest_totals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_report_day(case_reports: DataFrame) -> dt.date:
     """The largest report day in a case feed (one scalar)."""
-    from regionflow.functions.dates import file_day
     return case_reports.agg(F.max(file_day("source_file"))).first()[0]
 
 
