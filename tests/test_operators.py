@@ -140,6 +140,7 @@ def test_recode_is_one_pass(spark):
 
 def test_area_reports_pick_newest_then_largest(spark):
     ts = dt.datetime(2021, 1, 2, 3, 0)
+    # made-up reports: a country with a trailing blank, a revision, and a row without update time
     rows = [
         ("01-01-2021.csv", "A ", None, "x", ts, 5, 1, None, None),
         ("01-01-2021.csv", "A", None, "x", ts, 7, None, None, None),

@@ -31,6 +31,7 @@ def _write(folder: str, name: str, text: str, encoding: str = "utf-8") -> str:
 
 def test_quoted_field_with_comma_and_doubled_quote(spark):
     folder = tempfile.mkdtemp()
+    # a made-up line with a quoted comma and doubled quotes
     path = _write(folder, "q.csv", 'k,n\n"a ""b"", c",1\n')
     row = csv.csv_quoted_load(spark, path, "k string, n long").first()
     assert row["k"] == 'a "b", c' and row["n"] == 1
@@ -38,6 +39,7 @@ def test_quoted_field_with_comma_and_doubled_quote(spark):
 
 def test_bom_and_crlf(spark):
     folder = tempfile.mkdtemp()
+    # a made-up file that starts with a byte-order mark and uses CRLF endings
     path = _write(folder, "b.csv", "\ufeffname,v\r\nx,1\r\n")
     df = csv.csv_bom_scan(spark, path)
     assert df.columns == ["name", "v"]
@@ -119,6 +121,7 @@ def _land(folder: str, name: str, rows: list[tuple]) -> None:
 def test_incremental_load_takes_each_file_once(spark):
     root = tempfile.mkdtemp()
     landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
+    # made-up report files: one line with an unconvertible count, a BOM and CRLF in the second file
     header = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered"
     day1 = [("d/01-01-2021.csv", 1, header), ("d/01-01-2021.csv", 2, "P,C,1/2/2021 3:00,5,0,1"),
             ("d/01-01-2021.csv", 3, "P,C,1/2/2021 3:00,n/a,0,1")]
