@@ -195,3 +195,50 @@ def test_create_insert_and_replace(spark):
     assert out.count() == 3 and dict(out.dtypes) == {"id": "bigint", "name": "string"}
     replaced = table_replace_as(spark.createDataFrame([("x",)], "other string"), path)
     assert replaced.columns == ["other"] and replaced.count() == 1
+
+
+CASE_COLUMNS = ("source_file", "fips", "admin2", "province_state", "country_region", "last_update", "lat",
+                "long_", "confirmed", "deaths", "recovered", "active", "combined_key", "incident_rate",
+                "case_fatality_ratio")
+
+
+def _land_cases(folder: str, name: str, rows: list[tuple]) -> None:
+    os.makedirs(folder, exist_ok=True)
+    cols = {c: [r[i] for r in rows] for i, c in enumerate(CASE_COLUMNS)}
+    types = {"last_update": pa.timestamp("us"), "lat": pa.float64(), "long_": pa.float64(),
+             "confirmed": pa.int64(), "deaths": pa.int64(), "recovered": pa.int64(), "active": pa.int64(),
+             "incident_rate": pa.float64(), "case_fatality_ratio": pa.float64()}
+    table = pa.table({c: pa.array(v, type=types.get(c, pa.string())) for c, v in cols.items()})
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def _case(day: str, country: str, admin2: str, hour: int, confirmed: int, deaths: int = 0) -> tuple:
+    ts = dt.datetime.strptime(day, "%m-%d-%Y") + dt.timedelta(days=1, hours=hour)
+    return (f"{day}.csv", None, admin2, None, country, ts, None, None, confirmed, deaths, None, None,
+            f"{admin2}, {country}", None, None)
+
+
+def test_streamed_snapshot_and_totals_take_late_rows(spark):
+    # made-up case rows arriving out of order: the newest day first, then an old day late
+    root = tempfile.mkdtemp()
+    landing = os.path.join(root, "landing")
+    first = [_case("01-02-2021", "C", "x", 1, 20), _case("01-02-2021", "C ", "y", 1, 5, 1)]
+    late = [_case("01-01-2021", "C", "x", 1, 99), _case("01-02-2021", "C", "x", 3, 21),
+            _case("01-01-2021", "D", "z", 1, 7)]
+    _land_cases(os.path.join(landing, "a"), "part-a.parquet", first)
+    snap_args = (os.path.join(root, "snap"), os.path.join(root, "snap_ckpt"))
+    tot_args = (os.path.join(root, "tot"), os.path.join(root, "tot_ckpt"))
+    pattern = os.path.join(landing, "*")
+    file_loads.streaming_latest_snapshot(spark, pattern, *snap_args)
+    file_loads.streaming_country_totals(spark, pattern, *tot_args)
+    _land_cases(os.path.join(landing, "b"), "part-b.parquet", late)
+    for _ in range(2):
+        snap = file_loads.streaming_latest_snapshot(spark, pattern, *snap_args)
+        totals = file_loads.streaming_country_totals(spark, pattern, *tot_args)
+    got = {(r["country_region"], r["admin2"]): (r["report_date"], r["confirmed"]) for r in snap.collect()}
+    assert got == {("C", "x"): (dt.date(2021, 1, 2), 21), ("C", "y"): (dt.date(2021, 1, 2), 5),
+                   ("D", "z"): (dt.date(2021, 1, 1), 7)}
+    tot = {(r["country_region"], r["report_date"]): (r["areas"], r["confirmed"], r["deaths"])
+           for r in totals.collect()}
+    assert tot == {("C", dt.date(2021, 1, 2)): (2, 26, 1), ("C", dt.date(2021, 1, 1)): (1, 99, 0),
+                   ("D", dt.date(2021, 1, 1)): (1, 7, 0)}
