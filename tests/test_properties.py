@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from regionflow.functions.text import csv_fields
 from regionflow.operators import relational
 from regionflow.operators.reports import area_daily_reports
 from regionflow.plans import cases, loads
+from regionflow.sources.report_lines import unquote
 from tests.conftest import data_dir
 
 
@@ -81,3 +86,24 @@ def test_inner_and_unmatched_split_the_facts(spark, facts, dims):
     got = sorted([(r["state"], r["v"]) for r in matched.collect()] + [(r["state"], r["v"]) for r in missed.collect()],
                  key=str)
     assert got == sorted(facts, key=str)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"x1')), max_size=6)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=8))
+def test_line_fields_round_trip_through_csv_writer(spark, lines):
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    texts = []
+    for fields in lines:
+        buf.seek(0)
+        buf.truncate()
+        writer.writerow(fields)
+        texts.append(buf.getvalue().rstrip("\n"))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.select("i", F.transform(csv_fields("t"), lambda x: unquote(x)).alias("f")).collect()
+    got = {r["i"]: list(r["f"]) for r in parsed}
+    for i, fields in enumerate(lines):
+        assert got[i] == fields, (texts[i], got[i], fields)
