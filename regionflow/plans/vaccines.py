@@ -256,3 +256,21 @@ def state_code_misses(spark: SparkSession, tables_dir: str, country: str | None
     counts = read_table(spark, tables_dir, "state_vaccine_feed").where(
         F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
     return counts.join(_codes_of(spark, tables_dir, country).select("state"), "state", "left_anti")
+
+
+def district_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily doses per district from the state feed's cumulative district totals.
+
+    Exact repeated rows count once; the state is trimmed; a district's total
+    on a date sums its rows' whole-number doses (dates with no value give no
+    row), and daily doses are the change from the previous calendar day,
+    NULL when that day has no row. The window holds one district's dates.
+    """
+    feed = _state_feed(spark, tables_dir)
+    totals = feed.groupBy("state", "district", "date").agg(
+        F.sum(whole_number("total_doses_administered")).alias("total_doses")).where(
+        F.col("total_doses").isNotNull())
+    w = Window.partitionBy("state", "district").orderBy("date")
+    return totals.withColumn("daily_doses", F.when(
+        F.date_diff(F.col("date"), F.lag("date").over(w)) == 1,
+        F.col("total_doses") - F.lag("total_doses").over(w)))

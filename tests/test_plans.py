@@ -27,7 +27,7 @@ READ_ONLY_JOBS = {
         "share_doses_used", "latest_vaccinations_per_location", "vaccine_list", "vaccine_list_mismatch",
         "data_freshness", "vaccine_totals_latest", "vaccine_mix_latest", "age_coverage_latest",
         "dose_counts", "approx_distinct_vaccinated", "dose_interval_by_vaccine", "doses_without_first",
-        "per_capita", "state_daily_doses", "state_gender_split", "state_vaccine_coverage",
+        "per_capita", "state_daily_doses", "district_daily_doses", "state_gender_split", "state_vaccine_coverage",
         "state_code_misses")},
     **{n: getattr(charts, n) for n in ("country_lookup_misses", "wide_to_reports")},
 }
