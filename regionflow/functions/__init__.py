@@ -1 +1 @@
-"""regionflow package."""
+"""Column expressions: date, timestamp and number parsing, text clean-up."""

@@ -1 +1 @@
-"""regionflow package."""
+"""DataFrame-to-DataFrame building blocks: columns, joins, aggregates, reports, series, metrics."""

@@ -1 +1 @@
-"""regionflow package."""
+"""Writers: CSV exports and landings, table append, refresh, replace and upsert."""

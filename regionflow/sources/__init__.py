@@ -1 +1 @@
-"""regionflow package."""
+"""Readers: stored tables, CSV landing files and raw report lines."""

@@ -1 +1 @@
-"""regionflow package."""
+"""Structured Streaming loads of landing folders, restartable from a checkpoint."""
