@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionflow.llm import packing
+from regionflow.llm import decontamination, line_cleaning, near_duplicates, packing
 from regionflow.sources.tables import read_table
 
 
@@ -19,3 +20,23 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents")
     return packing.packed_documents(docs, os.path.join(folder, "word_bpe_49k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near copies among all documents; one row per document with its group and whether it is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat benchmark passages, and a digest of the items found."""
+    found = decontamination.contamination(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def line_cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of each document and the verdict of line-by-line cleaning."""
+    cleaned = line_cleaning.clean_lines(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          "base_failed", "kept", "loss")
