@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.llm import decontamination, line_cleaning, near_duplicates, packing
+from regionflow.llm import decontamination, language, line_cleaning, near_duplicates, packing
 from regionflow.sources.tables import read_table
 
 
@@ -40,3 +40,12 @@ def line_cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = line_cleaning.clean_lines(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", "kept", "loss")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from the four fifths that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.predicted_languages(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
