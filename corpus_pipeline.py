@@ -1 +1,63 @@
-"""Corpus preparation: documents go through the stages below, each written before the next one starts."""
+"""Corpus preparation: from raw documents to packed training sequences.
+
+Each stage takes (spark, docs, tables_dir) and returns a DataFrame. It is written
+as Parquet and read again as the next stage's input, so a failed run loses one
+stage at most. All stages but the last return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from regionflow.llm import decontamination, language, near_duplicates, packing, personal_data
+from regionflow.llm.staging import staged
+from regionflow.sources.tables import read_table
+
+
+def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep documents whose main language covers at least three tenths of their words."""
+    found = language.predicted_languages(docs, F.lit(True))
+    return found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= 0.3)).select(docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
+def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that repeat ten words or more of a benchmark item."""
+    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Mask personal data in the texts and bring n_chars up to date."""
+    out = personal_data.masked(docs)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+
+
+def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Tokenise and pack what is left into sequences of 4096 tokens."""
+    return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("language", with_language),
+    ("near copies", without_near_copies),
+    ("benchmark text", without_benchmark_text),
+    ("personal data", without_personal_data),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = read_table(spark, tables_dir, "documents")
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, tables_dir), "pipeline-" + name.replace(" ", "-"))
+    return docs

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.llm import decontamination, language, line_cleaning, near_duplicates, packing
+from regionflow.llm import decontamination, language, line_cleaning, near_duplicates, packing, personal_data
 from regionflow.sources.tables import read_table
 
 
@@ -49,3 +49,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.predicted_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
                         F.col("language.score").alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the rules' spans, and all spans."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+    by_rule = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    learned = F.transform("learned", lambda s: F.concat_ws(":", F.lit("id"), s["start"], s["end"]))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(by_rule, ","), 256).alias("base_sha256"),
+                        F.array_join(F.concat(by_rule, learned), ",").alias("spans"))
