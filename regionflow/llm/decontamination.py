@@ -45,6 +45,13 @@ def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
     return runs.select("item_id", F.array_join("run", " ").alias("phrase"), F.size("run").alias("n_terms")).distinct()
 
 
+def _blocks(table: DataFrame, text: str) -> list[DataFrame]:
+    """The table in parts of about ``BLOCK_BYTES`` each, small enough to broadcast."""
+    size = table.agg(F.sum(F.octet_length(text) + 100)).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    return [table.where(F.pmod(F.hash(text), F.lit(blocks)) == i) for i in range(blocks)]
+
+
 def probes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window with its two rarest terms and their offsets.
 
@@ -53,9 +60,10 @@ def probes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """
     phrases = windows.select("phrase", "n_terms").distinct()
     terms = phrases.select("phrase", "n_terms", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
-    vocabulary = terms.select("term").distinct()
+    vocabulary = staged(terms.select("term").distinct(), "benchmark-terms")
     postings = docs.select(F.explode(words_of(F.col("text"))).alias("word")).select(lowered(F.col("word")).alias("term"))
-    counts = postings.join(vocabulary, "term", "left_semi").groupBy("term").count()
+    counts = reduce(DataFrame.union, [postings.join(F.broadcast(part), "term", "left_semi").groupBy("term").count()
+                                      for part in _blocks(vocabulary, "term")])
     ranked = (terms.join(counts, "term").groupBy("phrase", "n_terms")
               .agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("by_count"))
               .where("size(by_count) = n_terms"))
@@ -71,14 +79,11 @@ def window_hits(docs: DataFrame, rarest: DataFrame, reach: int | None = None) ->
     With it, all of them must lie within ``reach`` words of the rarest one, in
     any order; ``start`` is then the first word of that neighbourhood.
     """
-    size = rarest.agg(F.sum(F.octet_length("phrase") + 100)).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
     postings = (docs.select("doc_id", words_of(F.col("text")).alias("words"))
                 .select("doc_id", "words", F.posexplode("words").alias("at", "word"))
                 .select("doc_id", "words", "at", lowered(F.col("word")).alias("term")))
     found = []
-    for block in range(blocks):
-        part = rarest.where(F.pmod(F.hash("phrase"), F.lit(blocks)) == block)
+    for part in _blocks(rarest, "phrase"):
         met = postings.join(F.broadcast(part), "term")
         if reach is None:
             start = F.col("at") - F.col("offset")

@@ -9,9 +9,9 @@ full shingle sets.
 Documents with equal sets are one class from the start. Shingles that only one
 candidate has can't be shared, which rules out most pairs by their counts alone,
 such as documents that have one long passage in common. Within a bucket every
-document is compared with one pivot first; only where the bucket's documents are
-not in one component after that are pairs across components compared as well.
-No bucket is capped.
+document is compared with one pivot first. Only where the bucket's documents are
+not in one component after that are pairs across components compared as well, if
+their differences from the pivot leave a link possible. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -107,26 +107,18 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int = 3) -> DataFrame:
         "doc_id", "shingles", F.size("shingles").cast("long").alias("size"), F.coalesce("alone", F.lit(0)).alias("alone"))
 
 
-def can_link(threshold: int) -> str:
-    """Whether sets with these sizes can reach the threshold, as no shared shingle is one that only one document has."""
-    return (f"100 * least(a.size - a.alone, b.size - b.alone) >= "
-            f"{threshold} * greatest(a.size + b.alone, b.size + a.alone)")
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach ``threshold`` percent similarity."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles each pair (a, b) shares, counted on the full sets."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = 100 * shared >= threshold * (len(x) + len(y) - shared)
-            yield batch.loc[keep, ["a", "b"]]
+            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(batch["x"], batch["y"])]
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "shared": shared,
+                                "either": batch["x"].map(len) + batch["y"].map(len) - shared})
 
     wanted = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     wanted = wanted.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    return wanted.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
+    return wanted.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long, shared long, either long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -155,9 +147,9 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).union(roots)
 
 
-def _pairs(left: DataFrame, right: DataFrame, threshold: int, more: str = "a.doc_id <> b.doc_id") -> DataFrame:
-    """Distinct pairs of documents that share a key and can reach the threshold."""
-    met = left.alias("a").join(right.alias("b"), F.expr(f"a.key = b.key and {more} and {can_link(threshold)}"))
+def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    """Distinct pairs of documents that share a key and meet the condition."""
+    met = left.alias("a").join(right.alias("b"), F.expr(f"a.key = b.key and {condition}"))
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
@@ -181,16 +173,25 @@ def near_duplicates(docs: DataFrame, threshold: int = 85, words: int = 3, bands:
     sizes = sets.select("doc_id", "size", "alone").where(f"100 * (size - alone) >= {threshold} * size")
     members = staged(buckets.join(sizes, "doc_id"), "members")
 
-    pivots = members.groupBy("key").agg(F.min(F.struct("alone", "doc_id", "size")).alias("p")).select("key", "p.*")
-    links = staged(confirmed(_pairs(pivots, members, threshold), sets, threshold), "confirmed")
+    pivots = (members.groupBy("key").agg(F.min(F.struct("alone", "doc_id", "size")).alias("p"))
+              .select("key", "p.*"))
+    tested = staged(compared(_pairs(pivots, members, "a.doc_id <> b.doc_id"), sets), "compared")
+    linked = f"100 * shared >= {threshold} * either"
+    links = tested.where(linked).select("a", "b")
     tied = staged(components(links), "components")
     member = (members.join(tied, "doc_id", "left")
               .withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id"))
     split = (member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key"))
-    apart = staged(member.join(split, "key"), "open-buckets")
-    found = staged(confirmed(_pairs(apart, apart, threshold, "a.doc_id < b.doc_id and a.component <> b.component"),
-                             sets, threshold), "confirmed")
+    lacking = tested.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "shared")
+    apart = (member.join(split, "key").join(pivots.select("key", F.col("doc_id").alias("pivot"),
+                                                          F.col("size").alias("whole")), "key")
+             .join(lacking, ["pivot", "doc_id"]).withColumn("missing", F.col("whole") - F.col("shared")))
+    apart = staged(apart.where("doc_id <> pivot").drop("pivot", "whole", "shared"), "open-buckets")
+    differ = ("a.doc_id < b.doc_id and a.component <> b.component and "
+              "%d * (a.alone + b.alone + abs(a.missing - b.missing)) <= %d * (a.size + b.size)"
+              % (100 + threshold, 100 - threshold))
+    found = staged(compared(_pairs(apart, apart, differ), sets).where(linked).select("a", "b"), "confirmed")
     if not found.isEmpty():
         tied = staged(components(links.union(found)), "components")
 
