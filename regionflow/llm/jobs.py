@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.llm import decontamination, language, line_cleaning, near_duplicates, packing, personal_data
+from regionflow.llm import (decontamination, language, line_cleaning, near_duplicates, packing, page_text,
+                            personal_data, sharding, token_totals, toxicity)
+from regionflow.session import run_folder
 from regionflow.sources.tables import read_table
 
 
@@ -60,3 +62,37 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(by_rule, ","), 256).alias("base_sha256"),
                         F.array_join(F.concat(by_rule, learned), ",").alias("spans"))
+
+
+def equal_byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all documents into 24 shards of nearly equal bytes, in the order of their ids."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    rows = read_table(spark, tables_dir, "documents").select("doc_id", size.alias("size"), crc.alias("text_crc32"))
+    return sharding.equal_byte_shards(rows, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled two thirds that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = docs.where(~held_out).join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    score = toxicity.toxicity_of(toxicity.fit(labelled), F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each page, without its site's template."""
+    found = page_text.main_text(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_totals_by_source(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Commit the token counts of all documents to a new store and return its totals."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    store = run_folder(spark, "token-totals")
+    token_totals.commit(token_totals.counted(read_table(spark, tables_dir, "documents"), path, "word_bpe_49k"), store, 1)
+    return token_totals.totals(spark, store)
