@@ -78,8 +78,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled two thirds that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.where(~held_out).join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    score = toxicity.toxicity_of(toxicity.fit(labelled), F.col("text"))
+    marks = read_table(spark, tables_dir, "labels").where(~held_out)
+    score = toxicity.toxicity_of(toxicity.fit(docs, marks), F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
 

@@ -3,7 +3,7 @@
 Tags and short pieces of text are tokens. Tokens that occur equally often in
 every page of a host share an occurrence vector and form an equivalence class;
 classes with enough tokens and pages are the host's template. Nested in each
-other, they cut a page into slots. Template text is dropped, slots inside menus,
+other, they cut a page into slots. Template text outside articles is dropped, slots inside menus,
 headers, footers, side bars, notices, adverts, forms and comments are dropped as
 well, and what the other slots hold is the page's text.
 """
@@ -88,7 +88,8 @@ def slot_text(page: str | None, template: set[str]) -> str:
 
     for kind, name, value in page_parts(page):
         if kind == "text":
-            if not aside and not (value.strip() and _token(kind, name, value) in template):
+            own = any(x in ("article", "main") for x, _ in within) or not value.strip()
+            if not aside and (own or _token(kind, name, value) not in template):
                 words.append(value)
             continue
         if name not in _INLINE:

@@ -62,15 +62,21 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (key >> np.uint64(48)).astype(np.int32), weight / np.maximum(np.sqrt((weight**2).sum(axis=1)), 1e-9)[:, None]
 
 
-def fit(labelled: DataFrame, texts: int = 3000, landmarks: int = 160, rounds: int = 4) -> ToxicityModel:
-    """Fit on rows (text, toxic): at most ``texts`` of each label, picked by a hash, texts of up to 20,000 characters."""
+def fit(docs: DataFrame, marks: DataFrame, texts: int = 3000, landmarks: int = 160, rounds: int = 4) -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``marks`` (doc_id, toxic) labels.
+
+    At most ``texts`` documents of each label are used, picked by a hash of their
+    ids before any text is read, and of these the texts of up to 20,000 characters.
+    """
+    picked = [marks.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(texts) for label in (1, 0)]
+    sample = (docs.where(F.length("text") <= 20_000).select("doc_id", "text")
+              .join(F.broadcast(picked[0].union(picked[1])), "doc_id"))
     bags, labels = [], []
-    for label in (1, 0):
-        rows = labelled.where((F.col("toxic") == label) & (F.length("text") <= 20_000)).select("text")
-        for row in rows.orderBy(F.xxhash64("text")).limit(texts).toLocalIterator():
-            if words := sorted(set(text_words(row["text"]))):
-                bags.append(words)
-                labels.append(label)
+    for row in sorted(sample.toLocalIterator(), key=lambda r: (r["doc_id"], r["toxic"])):
+        if words := sorted(set(text_words(row["text"]))):
+            bags.append(words)
+            labels.append(row["toxic"])
     truth = np.array(labels)
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(_TABLE, np.float32), 0.0, 4.0 if 1 in labels else -4.0)
