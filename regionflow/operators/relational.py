@@ -1,10 +1,8 @@
 """Joins, aggregates, set operations and ordering over feeds and lookups.
 
-Lookup tables (place codes, country flags, location metadata) are small and
-fixed in size; they are broadcast only after a bounded row count proves it
-(``small_side``), otherwise the planner picks a shuffle join. Joins against
-sides derived from the facts are left to adaptive execution, which switches to
-a broadcast join at run time when the materialised side is small.
+No join forces a strategy: Spark broadcasts a side whose size it knows to be
+small, before the run or once adaptive execution has measured it, and shuffles
+otherwise.
 """
 
 from __future__ import annotations
@@ -14,21 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task without a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it costs little on a
-    lookup and stops early on a big table, which is then joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _key_match(on: Mapping[str, str], left: str = "f", right: str = "d") -> Column:
     """``left.k1 = right.v1 AND ...`` for the aliased fact and dimension."""
     cond = None
@@ -45,7 +28,7 @@ def enrich_inner(fact: DataFrame, dim: DataFrame, on: Mapping[str, str],
     ``on`` maps fact columns to dimension columns (names may differ). A key
     repeated in the dimension multiplies the fact row, as a SQL join does.
     """
-    d = small_side(dim.select(*dict.fromkeys([*on.values(), *dim_columns])))
+    d = dim.select(*dict.fromkeys([*on.values(), *dim_columns]))
     f = fact.alias("f")
     dd = d.alias("d")
     return f.join(dd, _key_match(on), "inner").select("f.*", *[F.col(f"d.{c}").alias(c) for c in dim_columns])
@@ -65,7 +48,7 @@ def lookup_left(fact: DataFrame, dim: DataFrame, on: Mapping[str, str],
         d = d.groupBy(*keys).agg(
             F.min_by(F.struct(*dim_columns), F.col(first_by)).alias("_pick")
         ).select(*keys, *[F.col("_pick." + c).alias(c) for c in dim_columns])
-    d = small_side(d.select(*keys, *dim_columns))
+    d = d.select(*keys, *dim_columns)
     f = fact.alias("f")
     dd = d.alias("d")
     out_cols = [
@@ -77,7 +60,7 @@ def lookup_left(fact: DataFrame, dim: DataFrame, on: Mapping[str, str],
 
 def unmatched_rows(fact: DataFrame, dim: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Fact rows that find no dimension row (a left anti join)."""
-    d = small_side(dim.select(*on.values()).distinct()).alias("d")
+    d = dim.select(*on.values()).distinct().alias("d")
     return fact.alias("f").join(d, _key_match(on), "left_anti")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionflow.functions.dates import file_day, monday_of
-from regionflow.operators.relational import lookup_left, small_side
+from regionflow.operators.relational import lookup_left
 from regionflow.operators.reports import (
     AREA_KEYS,
     area_daily_reports,
@@ -91,8 +91,8 @@ def cases_per_capita_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("province_state").isNotNull())
     prov = latest.groupBy("country_region", "province_state").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"))
-    codes = small_side(read_table(spark, tables_dir, "place_codes").select(
-        "country_region", "province_state", "population"))
+    codes = read_table(spark, tables_dir, "place_codes").select(
+        "country_region", "province_state", "population")
     joined = prov.join(codes, ["country_region", "province_state"], "inner")
     return joined.select("country_region", "province_state", "confirmed", "deaths", "population",
                          _per_100k("confirmed").alias("cases_per_100k"),

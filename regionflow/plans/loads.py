@@ -34,7 +34,7 @@ from regionflow.sources.report_lines import (
     line_accounting,
     rejected_lines,
 )
-from regionflow.sources.tables import read_table, spread_small_input
+from regionflow.sources.tables import read_table
 
 REPORT_LINES_DDL = "file_name string, line_no bigint, line string"
 REJECTS_DDL = "file_name string, line_no bigint, reason string"
@@ -45,13 +45,9 @@ def _folder(spark: SparkSession, job: str, target_dir: str | None) -> str:
 
 
 def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw report lines, read with their explicit schema.
-
-    Parsing lines is CPU-heavy, so a scan with fewer partitions than task
-    slots is spread out first (``spread_small_input``).
-    """
+    """The raw report lines, read with their explicit schema."""
     lines = spark.read.schema(REPORT_LINES_DDL).parquet(os.path.join(tables_dir, "report_lines.parquet"))
-    return spread_small_input(lines)
+    return lines
 
 
 def load_report_lines(lines: DataFrame, folder: str) -> DataFrame:

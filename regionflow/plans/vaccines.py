@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.casts import whole_number
 from regionflow.functions.dates import parse_date
 from regionflow.operators import metrics, timeseries
-from regionflow.operators.relational import latest_per_key, small_side
+from regionflow.operators.relational import latest_per_key
 from regionflow.plans.loads import LOCATION_DATE_FORMATS, focus_country
 from regionflow.sources.tables import read_table
 
@@ -71,8 +71,8 @@ def vaccine_list_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations whose metadata vaccine list differs from the vaccines actually reported."""
     reported = read_table(spark, tables_dir, "doses_by_vaccine").groupBy("location").agg(
         metrics.sorted_name_set(F.col("vaccine")).alias("reported")).where(F.size("reported") > 0)
-    listed = small_side(read_table(spark, tables_dir, "vaccine_locations").select(
-        "location", metrics.listed_names("vaccines").alias("listed")))
+    listed = read_table(spark, tables_dir, "vaccine_locations").select(
+        "location", metrics.listed_names("vaccines").alias("listed"))
     both = listed.join(reported, "location")
     return both.where(F.col("listed") != F.col("reported")).select(
         "location",
@@ -192,9 +192,9 @@ def _state_feed(spark: SparkSession, tables_dir: str, trim_state: bool = True) -
 def _codes_of(spark: SparkSession, tables_dir: str, country: str | None) -> DataFrame:
     if country is None:
         country = focus_country(spark, tables_dir)
-    return small_side(read_table(spark, tables_dir, "place_codes").where(
+    return read_table(spark, tables_dir, "place_codes").where(
         F.col("country_region") == F.lit(country)).select(
-        F.col("province_state").alias("state"), "population"))
+        F.col("province_state").alias("state"), "population")
 
 
 def per_capita(spark: SparkSession, tables_dir: str, country: str | None = None) -> DataFrame:

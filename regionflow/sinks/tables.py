@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regionflow.session import run_folder
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly ``schema``'s columns, in its order and types.
@@ -38,13 +40,11 @@ def table_append(df: DataFrame, path: str, columns: Sequence[str] | None = None)
 def table_refresh(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Full refresh: the table afterwards holds exactly ``df``'s rows.
 
-    The data is conformed to the target schema first, so a malformed load
-    fails before the old table is touched. ``df`` must not read ``path``
-    itself; cut its lineage first (for example with ``DataFrame.checkpoint``).
+    The rows are conformed to the target schema and written out in full before
+    the old table is touched, so a load that fails leaves it as it was, and
+    ``df`` may read ``path`` itself.
     """
-    out = conform(df, schema) if schema is not None else df
-    out.write.mode("overwrite").parquet(path)
-    return out.sparkSession.read.parquet(path)
+    return table_replace_as(conform(df, schema) if schema is not None else df, path)
 
 
 def table_truncate(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -53,9 +53,12 @@ def table_truncate(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def table_replace_as(df: DataFrame, path: str) -> DataFrame:
-    """Materialise a query as a table, replacing table and schema."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Materialise a query as a table, replacing table and schema once the query has run to its end."""
+    spark = df.sparkSession
+    complete = run_folder(spark, "replacement")
+    df.write.parquet(complete)
+    spark.read.schema(df.schema).parquet(complete).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_create_insert(spark: SparkSession, path: str, ddl: str, rows: Sequence[tuple]) -> DataFrame:
@@ -69,7 +72,8 @@ def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
 
     Only the partitions the batch touches are read, merged with
     ``merge(old_rows, batch_rows)`` and rewritten (dynamic partition
-    overwrite); other partitions are not read or written. Rows are
+    overwrite); other partitions are not read or written. The values of
+    ``partition_col`` in a batch come to the Spark driver, so it should be a day or the like. Rows are
     rebalanced by the partition column before the write: a partition gets
     few files instead of one per task, and adaptive execution splits a
     partition too large for one task (a hot day) over several. The merged rows are
@@ -87,8 +91,11 @@ def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
     if current is None:
         merged = merge(None, batch)
     else:
-        touched = batch.select(partition_col).distinct()
-        old = current.join(touched, partition_col, "left_semi").select(*batch.columns)
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        is_touched = F.col(partition_col).isin([v for v in touched if v is not None])
+        if None in touched:
+            is_touched = is_touched | F.col(partition_col).isNull()
+        old = current.where(is_touched).select(*batch.columns)
         merged = merge(old, batch)
     merged = merged.select(*batch.columns).checkpoint(eager=True)
     (merged.hint("rebalance", partition_col).write.mode("overwrite")

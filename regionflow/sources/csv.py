@@ -120,7 +120,7 @@ def csv_skip_bad_rows(spark: SparkSession, path: str, schema: StructType | str,
     typed = []
     for r, f in zip(raw, st.fields):
         t = f.dataType.simpleString()
-        typed.append(parse_count(r).cast(t) if t in _INTEGER_TYPES else r.try_cast(f.dataType))
+        typed.append(parse_count(r).try_cast(t) if t in _INTEGER_TYPES else r.try_cast(f.dataType))
     staged = parsed.select("file_name", "line", "_n",
                            *[r.alias(f"_raw{i}") for i, r in enumerate(raw)],
                            *[t.alias(n) for t, n in zip(typed, names)])

@@ -25,17 +25,3 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     if "/" in name or name.endswith(".parquet"):
         return spark.read.parquet(name)
     return spark.table(name)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than task slots.
-
-    A small file with a single row group is read by one task; CPU-heavy
-    parsing after it would then run on one core. Inputs that already have at
-    least ``defaultParallelism`` partitions (any large table) are returned
-    unchanged, so no extra shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

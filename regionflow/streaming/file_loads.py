@@ -32,6 +32,10 @@ from regionflow.sources.csv import CSV_READ_OPTIONS
 from regionflow.sources.report_lines import accepted_case_rows, classify_lines, rejected_lines
 
 
+# Files are new until a checkpoint has them, however old their modification time is.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
@@ -44,7 +48,7 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
 
 def _landing_stream(spark: SparkSession, landing: str, schema: StructType | str,
                     max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
@@ -65,7 +69,7 @@ def incremental_file_load(spark: SparkSession, landing: str, schema: StructType
     quotes). ``transform`` shapes each batch before it is written. Rerunning
     after a stop picks up only files not yet committed in ``checkpoint``.
     """
-    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS, **ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.csv(landing)
@@ -89,9 +93,11 @@ def incremental_report_load(spark: SparkSession, landing: str, target: str, chec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
-        _write_batch(accepted_case_rows(classified), os.path.join(target, "cases"), batch_id)
-        _write_batch(rejected_lines(classified), os.path.join(target, "rejects"), batch_id)
-        classified.unpersist()
+        try:
+            _write_batch(accepted_case_rows(classified), os.path.join(target, "cases"), batch_id)
+            _write_batch(rejected_lines(classified), os.path.join(target, "rejects"), batch_id)
+        finally:
+            classified.unpersist()
 
     _run(stream, checkpoint, handle)
     return spark.read.parquet(os.path.join(target, "cases")).drop("batch")
@@ -118,25 +124,23 @@ def streaming_latest_snapshot(spark: SparkSession, landing: str, target: str, ch
 
     Each batch's per-area best report is merged with the stored snapshot by
     the same maximum (report day first), so late rows for old days change
-    nothing unless they win. The merged snapshot is checkpointed before it
-    replaces the stored one, so the write never reads the files it replaces.
+    nothing unless they win. Every batch writes its own copy and reads the one
+    before, so a stop during a write loses nothing, and a missing copy fails the run.
     """
     path = os.path.join(target, "snapshot")
     stream = _landing_stream(spark, landing, CASE_REPORTS_DDL, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _latest_of(area_rows(batch))
-        try:
-            stored = spark.read.parquet(path)
-            merged = _latest_of(stored.unionByName(fresh))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            merged = fresh
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        if batch_id:
+            stored = spark.read.parquet(os.path.join(path, f"batch={batch_id - 1}"))
+            fresh = _latest_of(stored.unionByName(fresh))
+        fresh.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
     _run(stream, checkpoint, handle)
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    copies = spark.read.parquet(path)
+    newest = copies.agg(F.max("batch")).first()[0]
+    return copies.where(F.col("batch") == newest).select(*SNAPSHOT_COLUMNS)
 
 
 def streaming_country_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
