@@ -11,7 +11,10 @@ candidate has can't be shared, which rules out most pairs by their counts alone,
 such as documents that have one long passage in common. Within a bucket every
 document is compared with one pivot first. Only where the bucket's documents are
 not in one component after that are pairs across components compared as well, if
-their differences from the pivot leave a link possible. No bucket is capped.
+their parity sketches leave a link possible. A sketch notes for each of 512 parts
+of the hash space whether it holds an odd number of the document's shingles. Each
+shingle that only one of two documents has changes one part, so sets differ by at
+least as much as their sketches, and no link is lost. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -66,6 +69,12 @@ def shingle_set(text: str | None, words: int = 3) -> np.ndarray:
     return np.unique(runs)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """512 bits as eight integers: whether each part of the hash space holds an odd number of shingles."""
+    counts = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, bands: int = 9, rows: int = 3, words: int = 3) -> DataFrame:
     """Set size, set digest and the two collections of band hashes of each document."""
     factors = np.random.default_rng(7).integers(1, 2**63, 2 * bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,20 +100,21 @@ def signatures(docs: DataFrame, bands: int = 9, rows: int = 3, words: int = 3) -
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int = 3) -> DataFrame:
-    """The whole shingle set of each wanted document and how many of its shingles no other wanted one has."""
+    """Shingle set and parity sketch of each wanted document, and how many of its shingles no other wanted one has."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [x.view(np.int64) for x in found]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [x.view(np.int64) for x in found],
+                                "parity": [parity_sketch(x) for x in found]})
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    found = staged(texts.mapInPandas(sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    found = staged(texts.mapInPandas(sets, "doc_id long, shingles array<long>, parity array<long>"), "shingle-sets")
     single = (found.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1"))
     alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
     return found.join(alone, "doc_id", "left").select(
-        "doc_id", "shingles", F.size("shingles").cast("long").alias("size"), F.coalesce("alone", F.lit(0)).alias("alone"))
+        "doc_id", "shingles", "parity", F.size("shingles").cast("long").alias("size"), F.coalesce("alone", F.lit(0)).alias("alone"))
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,17 +191,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 85, words: int = 3, bands:
     tied = staged(components(links), "components")
     member = (members.join(tied, "doc_id", "left")
               .withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id"))
-    split = (member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("key"))
-    lacking = tested.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "shared")
-    apart = (member.join(split, "key").join(pivots.select("key", F.col("doc_id").alias("pivot"),
-                                                          F.col("size").alias("whole")), "key")
-             .join(lacking, ["pivot", "doc_id"]).withColumn("missing", F.col("whole") - F.col("shared")))
-    apart = staged(apart.where("doc_id <> pivot").drop("pivot", "whole", "shared"), "open-buckets")
-    differ = ("a.doc_id < b.doc_id and a.component <> b.component and "
-              "%d * (a.alone + b.alone + abs(a.missing - b.missing)) <= %d * (a.size + b.size)"
-              % (100 + threshold, 100 - threshold))
-    found = staged(compared(_pairs(apart, apart, differ), sets).where(linked).select("a", "b"), "confirmed")
+    split = (member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.min(F.struct("alone", "doc_id", "component")).alias("pivot"))
+             .where("low <> high").select("key", F.col("pivot.component").alias("main")))
+    apart = staged(member.join(split, "key").join(sets.select("doc_id", "parity"), "doc_id"), "open-buckets")
+    least_difference = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(8))
+    differ = (f"a.component <> b.component and (b.component = b.main or a.doc_id < b.doc_id) and "
+              f"{100 + threshold} * greatest(a.alone + b.alone, {least_difference}) <= {100 - threshold} * (a.size + b.size)")
+    found = staged(compared(_pairs(apart.where("component <> main"), apart, differ), sets).where(linked).select("a", "b"), "confirmed")
     if not found.isEmpty():
         tied = staged(components(links.union(found)), "components")
 

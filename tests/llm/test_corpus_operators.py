@@ -214,3 +214,13 @@ def test_token_totals_follow_changes(spark, tmp_path):
 def test_leak_digest_of_a_clean_document(spark, scale_dir):
     clean = jobs.benchmark_leaks(spark, scale_dir).where("not contaminated").first()
     assert clean.items_sha256 == hashlib.sha256(b"").hexdigest() and clean.n_items == 0
+
+
+def test_sets_differ_by_at_least_their_parity_sketches():
+    draws = np.random.default_rng(5)
+    for size in (0, 1, 30, 4000):
+        common = draws.integers(0, 2**64, size, np.uint64)
+        x, y = (np.unique(np.concatenate([common, draws.integers(0, 2**64, n, np.uint64)])) for n in (7, 12))
+        apart = near_duplicates.parity_sketch(x) ^ near_duplicates.parity_sketch(y)
+        assert 1 <= sum(int(n).bit_count() for n in apart.view(np.uint64)) <= len(np.setxor1d(x, y))
+    assert not near_duplicates.parity_sketch(np.zeros(0, np.uint64)).any()
