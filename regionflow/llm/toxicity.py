@@ -73,7 +73,7 @@ def fit(docs: DataFrame, marks: DataFrame, texts: int = 3000, landmarks: int = 1
     sample = (docs.where(F.length("text") <= 20_000).select("doc_id", "text")
               .join(F.broadcast(picked[0].union(picked[1])), "doc_id"))
     bags, labels = [], []
-    for row in sorted(sample.toLocalIterator(), key=lambda r: (r["doc_id"], r["toxic"])):
+    for row in sorted(sample.collect(), key=lambda r: (r["doc_id"], r["toxic"])):
         if words := sorted(set(text_words(row["text"]))):
             bags.append(words)
             labels.append(row["toxic"])
