@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from regionflow.plans import audits, cases, charts, loads, upserts, vaccines
+from regionflow.plans import audits, cases, charts, loads, published, upserts, vaccines
 from regionflow.session import build_session
 
-MODULES = (cases, loads, audits, vaccines, charts, upserts)
+MODULES = (cases, loads, audits, vaccines, charts, published, upserts)
 
 
 def jobs() -> dict[str, object]:

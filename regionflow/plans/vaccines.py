@@ -274,3 +274,40 @@ def district_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.withColumn("daily_doses", F.when(
         F.date_diff(F.col("date"), F.lag("date").over(w)) == 1,
         F.col("total_doses") - F.lag("total_doses").over(w)))
+
+
+def state_doses_per_million(spark: SparkSession, tables_dir: str, country: str | None = None) -> DataFrame:
+    """Smoothed new doses per day per million people, per state.
+
+    A district's doses between two reported dates are spread evenly over the
+    days between them. The windows hold one district's dates, then one state's days.
+    """
+    doses = timeseries.reported_totals(_state_feed(spark, tables_dir).where(F.col("date").isNotNull()),
+                                       ["state", "district"], "date", "total_doses_administered")
+    w = Window.partitionBy("state", "district").orderBy("date")
+    spans = doses.select("state", F.lag("date").over(w).alias("since"), F.col("date").alias("until"),
+                         (F.col("total_doses_administered") - F.lag("total_doses_administered").over(w)).alias("change"))
+    days = F.explode(F.sequence(F.date_add("since", 1), F.col("until")))
+    new = (spans.where("since is not null")
+           .select("state", days.alias("date"), (F.col("change") / F.date_diff("until", "since")).alias("change"))
+           .groupBy("state", "date").agg(F.sum("change").alias("new_doses")))
+    week = Window.partitionBy("state").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    smoothed = new.withColumn("daily_doses", F.avg("new_doses").over(week))
+    joined = smoothed.join(_codes_of(spark, tables_dir, country), "state", "left")
+    return metrics.per_capita(joined, "daily_doses", "population", 1e6, out="daily_doses_per_million").select(
+        "state", "date", "new_doses", "daily_doses", "population", "daily_doses_per_million")
+
+
+def dose_completion_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of people with a first dose who have every dose of their schedule, per location of the first dose.
+
+    One aggregation per person keeps the first dose and the set of dose
+    numbers, so repeated records change nothing.
+    """
+    first = F.when(F.col("dose_number") == 1, F.struct("administered_on", "dose_id", "location", "doses_required"))
+    people = read_table(spark, tables_dir, "dose_records").groupBy("person_id").agg(
+        F.min(first).alias("first"), F.collect_set("dose_number").alias("given")).where("first is not null")
+    lacking = F.array_except(F.sequence(F.lit(1), F.col("first.doses_required")), F.col("given"))
+    return people.select("first.location", (F.size(lacking) == 0).cast("long").alias("done")).groupBy("location").agg(
+        F.count("*").alias("people_first_dose"), F.sum("done").alias("people_completed"),
+        F.avg("done").alias("completion_share"))

@@ -15,7 +15,7 @@ from regionflow.session import build_session
 FEED_TABLES = (
     "case_reports", "us_reports", "confirmed_wide", "report_lines", "vaccinations",
     "doses_by_vaccine", "doses_by_age", "state_vaccine_feed", "vaccine_locations",
-    "dose_records", "place_codes", "country_flags",
+    "dose_records", "merged_feed", "place_codes", "country_flags",
 )
 
 
