@@ -152,8 +152,9 @@ def top_new_cases_countries(spark: SparkSession, tables_dir: str,
     if end_day is None:
         end_day = latest_report_day(cases)
     end = F.lit(end_day).cast("date")
-    daily = country_daily_confirmed(cases)
-    window = daily.where((F.col("report_date") <= end) & (F.col("report_date") >= F.date_sub(end, 6)))
+    # The first day's change needs the day before it; older reports are left out before they are resolved.
+    recent = cases.where(file_day("source_file").between(F.date_sub(end, 7), end))
+    window = country_daily_confirmed(recent).where(F.col("report_date") >= F.date_sub(end, 6))
     sums = window.groupBy("country_region").agg(
         F.sum("new_cases").alias("new_cases_7d")).where(F.col("new_cases_7d").isNotNull())
     top = sums.orderBy(F.col("new_cases_7d").desc(), F.col("country_region").asc()).limit(k)

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionflow.functions.dates import file_day
 from regionflow.operators.columns import recode_aliases as recode
 from regionflow.operators.metrics import day_columns
 from regionflow.operators.metrics import reports_to_wide as pivot_days
@@ -144,9 +145,10 @@ def cases_vaccine_extracts(spark: SparkSession, tables_dir: str,
 def reports_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country daily confirmed as a wide series: one row per country, one column per report day.
 
-    The day list (bounded by the calendar, not by rows) is read first and
-    passed to the pivot, so the column set is explicit and stable.
+    The day list (bounded by the calendar, not by rows) comes from the file names
+    alone and is passed to the pivot, so the column set is explicit and stable.
     """
-    daily = country_daily_confirmed(read_table(spark, tables_dir, "case_reports"))
-    days = [r[0] for r in daily.select("report_date").distinct().orderBy("report_date").collect()]
-    return pivot_days(daily, ["country_region"], "report_date", "confirmed", days)
+    cases = read_table(spark, tables_dir, "case_reports")
+    files = cases.where("confirmed is not null").select("source_file").distinct()
+    days = sorted(r[0] for r in files.select(file_day("source_file")).distinct().collect() if r[0])
+    return pivot_days(country_daily_confirmed(cases), ["country_region"], "report_date", "confirmed", days)

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from regionflow.plans import audits, cases, charts, loads, vaccines
+from regionflow.plans import audits, cases, charts, loads, published, vaccines
 
 READ_ONLY_JOBS = {
     **{n: getattr(cases, n) for n in (
@@ -28,7 +28,8 @@ READ_ONLY_JOBS = {
         "data_freshness", "vaccine_totals_latest", "vaccine_mix_latest", "age_coverage_latest",
         "dose_counts", "approx_distinct_vaccinated", "dose_interval_by_vaccine", "doses_without_first",
         "per_capita", "state_daily_doses", "district_daily_doses", "state_gender_split", "state_vaccine_coverage",
-        "state_code_misses")},
+        "state_code_misses", "state_doses_per_million", "dose_completion_by_location")},
+    **{n: getattr(published, n) for n in ("location_scorecard", "continent_daily_totals")},
     **{n: getattr(charts, n) for n in ("country_lookup_misses", "wide_to_reports")},
 }
 
@@ -54,3 +55,9 @@ def test_plan_stays_in_the_jvm_and_spread_out(spark, sf001, name):
         assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan
     else:
         assert "SinglePartition" not in plan, plan
+
+
+def test_top_countries_resolve_only_the_days_they_need(spark, sf001):
+    plan = cases.top_new_cases_countries(spark, sf001, "2021-03-07")._jdf.queryExecution().optimizedPlan().toString()
+    first_filter = next(line for line in reversed(plan.splitlines()) if "Filter" in line)
+    assert "source_file" in first_filter, plan
