@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _WIDTH, _TABLE, _STRETCH = 16, 1 << 16, 64
+#: Words whose scores a worker keeps, and how many words of text it labels at once. Small arrays keep its memory small.
+_WORDS_KEPT, _WORDS_AT_ONCE = 200_000, 50_000
 UNKNOWN = "und"
 
 
@@ -142,11 +144,11 @@ class _WordScores(dict):
         return row
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        new = [np.concatenate([self.model.weights[word_features(self.fresh[i:i + 20_000])].sum(axis=1)])
-               for i in range(0, len(self.fresh), 20_000)]
+        new = [np.concatenate([self.model.weights[word_features(self.fresh[i:i + 5000])].sum(axis=1)])
+               for i in range(0, len(self.fresh), 5000)]
         self.table, self.fresh = np.concatenate([self.table, *new]), []
         found = self.table[rows]
-        if len(self) > 1_000_000:
+        if len(self) > _WORDS_KEPT:
             self.clear()
             self.table = self.table[:0]
         return found
@@ -172,8 +174,8 @@ def _label(texts: list[np.ndarray], known: _WordScores) -> list[np.ndarray]:
     grid[place], there[place] = scores, True
     found = np.zeros_like(grid)
     grid, there = grid.reshape(-1, _STRETCH, k), there.reshape(-1, _STRETCH)
-    for i in range(0, len(grid), 4000):
-        label, _ = forward_backward(grid[i:i + 4000], known.model.transitions, there[i:i + 4000])
+    for i in range(0, len(grid), 1000):
+        label, _ = forward_backward(grid[i:i + 1000], known.model.transitions, there[i:i + 1000])
         found[i * _STRETCH:i * _STRETCH + label.shape[0] * _STRETCH] = label.reshape(-1, k)
     return np.split(found[place], np.cumsum(sizes)[:-1])
 
@@ -205,7 +207,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
                     at.append(i)
                     texts.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
                     held += len(words)
-                if texts and (held > 200_000 or i == len(batch) - 1):
+                if texts and (held > _WORDS_AT_ONCE or i == len(batch) - 1):
                     for j, found in zip(at, _label(texts, known)):
                         share = found.mean(axis=0)
                         lang[j], score[j] = model.languages[int(share.argmax())], min(1.0, float(share.max()))

@@ -37,10 +37,10 @@ _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 
 
 class _WordHashes(dict):
-    """64-bit hash of each word seen by this worker."""
+    """64-bit hash of the words seen by this worker, 200,000 at most."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value
@@ -85,8 +85,8 @@ def signatures(docs: DataFrame, bands: int = 9, rows: int = 3, words: int = 3) -
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-                for i in range(0, len(shingles), 50_000):
-                    np.minimum(least, (shingles[i:i + 50_000, None] * factors).min(axis=0), out=least)
+                for i in range(0, len(shingles), 5000):
+                    np.minimum(least, (shingles[i:i + 5000, None] * factors).min(axis=0), out=least)
                 band = np.zeros(2 * bands, np.uint64)
                 for column in least.reshape(2 * bands, rows).T:
                     band = _mix(band * _ODD[2] + column)
