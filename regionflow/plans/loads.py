@@ -21,6 +21,7 @@ from regionflow.operators.columns import drop_columns, harmonize_columns, rename
 from regionflow.operators.relational import enrich_inner, latest_per_key, sort_by_key, union_by_name
 from regionflow.session import run_folder
 from regionflow.sinks.tables import (
+    name_tables,
     table_append,
     table_refresh,
     table_replace_as,
@@ -30,6 +31,7 @@ from regionflow.sources.report_lines import (
     CASE_TABLE_DDL,
     accepted_case_rows,
     classify_lines,
+    folder_lines,
     header_layouts,
     line_accounting,
     rejected_lines,
@@ -80,6 +82,19 @@ def global_daily_cases_load(spark: SparkSession, tables_dir: str,
     return load_report_lines(read_report_lines(spark, tables_dir), folder)
 
 
+def report_folder_load(spark: SparkSession, landing: str, table: str = "case_report_lines") -> DataFrame:
+    """Load a folder of daily report files, plain and gzipped, into the named ``table``.
+
+    Columns are bound by each file's own header. Rejected lines go to
+    ``<table>_rejects`` with file, line number and reason. Both tables are
+    replaced in full once all files are loaded, so a failed load changes neither.
+    """
+    folder = run_folder(spark, "report_folder_load")
+    load_report_lines(folder_lines(spark, landing), folder)
+    name_tables(spark, {table: os.path.join(folder, "cases"), f"{table}_rejects": os.path.join(folder, "rejects")})
+    return spark.table(table)
+
+
 def latest_report_file(lines: DataFrame) -> str | None:
     """The file name of the latest report day (one scalar), ties by name."""
     row = lines.where(F.col("line_no") == 1).agg(

@@ -1,8 +1,7 @@
-"""Writing tables: append, full refresh, replace-as, create-insert and upsert.
+"""Writing tables: append, full refresh, replace-as, create-insert, upsert and named tables.
 
-Tables are Parquet folders. A path-named table can be given a catalog name by
-the caller (``spark.catalog.createTable(name, path=...)``); the jobs here work
-on paths so that they run the same on any cluster storage.
+Tables are Parquet folders, so that jobs run the same on any cluster storage.
+``name_tables`` gives finished folders their names in the catalog.
 """
 
 from __future__ import annotations
@@ -61,6 +60,31 @@ def table_replace_as(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def complete_copy(df: DataFrame, job: str) -> str:
+    """Write ``df`` to a new folder under the shared checkpoint folder and return its path."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return path
+
+
+def name_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Let each catalog table point to a finished folder, replacing what it held in full.
+
+    Write all folders first: a load that fails before this call leaves every
+    named table as it was. A table whose columns stay the same only gets a new
+    location, in one step; otherwise it is created anew. The folder of the
+    earlier version stays, so readers that have begun can finish.
+    """
+    for name, path in folders.items():
+        wanted = spark.read.parquet(path).schema
+        if spark.catalog.tableExists(name) and spark.table(name).schema == wanted:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=path, source="parquet", schema=wanted)
+
+
 def table_create_insert(spark: SparkSession, path: str, ddl: str, rows: Sequence[tuple]) -> DataFrame:
     """Create a typed table from a DDL schema and literal rows, replacing it."""
     return table_replace_as(spark.createDataFrame(list(rows), ddl), path)

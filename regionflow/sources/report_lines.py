@@ -21,12 +21,15 @@ ragged layout costs no extra columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import quote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionflow.functions.casts import parse_count, parse_double
 from regionflow.functions.dates import parse_report_timestamp
 from regionflow.functions.text import BOM, csv_fields, header_key, strip_line
+from regionflow.session import run_folder
 
 # Target columns of the case table and their types, in table order.
 CASE_COLUMNS = (
@@ -49,6 +52,30 @@ CASE_COLUMNS = (
 CASE_TABLE_DDL = "source_file string, line_no bigint, " + ", ".join(
     f"{n} {t}" for n, t in CASE_COLUMNS)
 
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all plain and gzipped files in and below a folder: file_name, line_no and line.
+
+    ``file_name`` is the path below the folder without ``.gz``.
+    Line numbers count every line of a file from 1, also when several tasks read
+    its parts: rows are numbered within their part, and the lines of the parts
+    before are added. The text is written once to the shared checkpoint folder,
+    as row ids may differ when files are read again.
+    """
+    path, above = run_folder(spark, "report-text"), quote(urlsplit(folder).path.rstrip("/") + "/")
+    below = F.col("_metadata.file_path").substr(F.instr(F.col("_metadata.file_path"), above) + len(above), F.lit(1 << 30))
+    (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+     .select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file"), F.col("_metadata.file_block_start").alias("part"),
+             F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+     .write.parquet(path))
+    text = spark.read.parquet(path)
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (text.groupBy("file", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+             .select("file", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    return text.join(parts, ["file", "part"]).select(
+        F.regexp_replace("file", r"\.gz$", "").alias("file_name"), (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
 def _key_of(name: str) -> str:
     return name.lower().replace("_", "").replace("/", "").replace(" ", "")
 
