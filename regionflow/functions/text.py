@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# Split points of a CSV line: commas followed by an even number of quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Split points of a CSV line: commas followed by an even number of quotes. Possessive
+# quantifiers never step back, so lines with thousands of quoted fields need no deep stack.
+CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _as_col(c: str | Column) -> Column:

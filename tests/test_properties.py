@@ -107,3 +107,9 @@ def test_line_fields_round_trip_through_csv_writer(spark, lines):
     got = {r["i"]: list(r["f"]) for r in parsed}
     for i, fields in enumerate(lines):
         assert got[i] == fields, (texts[i], got[i], fields)
+
+
+def test_line_with_thousands_of_quoted_fields(spark):
+    line = ",".join(f'"{i},x"' for i in range(5000))
+    fields = spark.createDataFrame([(line,)], "t string").select(csv_fields("t").alias("f")).first()["f"]
+    assert len(fields) == 5000 and fields[-1] == '"4999,x"'
