@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from regionflow.llm import (decontamination, jobs, language, line_cleaning, near_duplicates, packing, page_text,
                             personal_data, sharding, token_totals, toxicity)
 from regionflow.llm.word_tokens import WordTokenizer
@@ -89,6 +90,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_a_text_and_its_longer_copy(spark):
+    text = " ".join(f"w{i}" for i in range(1000))
+    longer = " ".join([text, *(f"more{i}" for i in range(210))])
+    docs = spark.createDataFrame([(1, text, None, None), (2, longer, None, None), (3, longer[3000:], None, None)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (50, 50)], "a long, b long")
     out = {r.doc_id: r.component_id for r in near_duplicates.components(links).collect()}
