@@ -1,18 +1,21 @@
 """Find and mask personal data, with rules first and learned contexts after.
 
-Rules find e-mail addresses, IP addresses, card and phone numbers. These seeds
-induce lexical patterns: the word and signs right before them. Tokens that look
-like identifiers but match no rule are tied to the patterns they follow. Scores
-pass between patterns and tokens for a few rounds, and tokens behind patterns
-that score high are personal data too, such as account numbers and access keys.
+Rules find e-mail addresses, IP addresses, card and phone numbers. These seeds,
+and labels such as "token =", make the first contexts trusted: the one or two words
+and the signs right before a value. Tokens that look like identifiers but match no
+rule are personal data behind a trusted context, such as account numbers and access
+keys. What is found so makes further contexts trusted, until no more are found.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +31,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9_/+=.:@-]{8,}")
-_BEFORE = re.compile(r"[^\W\d_]*[\W_]*$")
+_STEP = re.compile(r"[^\W\d_]++(?![\W_])|\d++|([^\W\d_]*+[\W_]++)")
+_SIGNS = re.compile(r"[\W_]*$")
+_RUNS = re.compile(r"[A-Za-z]+|[0-9]+")
+_LABEL = (r"^(token|secret|password|passwd|passwort|contraseña|credential|(api|access|private|secret)[ _-]?key)s?"
+          r"[\"'\s]*[:=]")
+_SLOTS = 1 << 23
 _SPANS = "array<struct<kind string, start long, end long>>"
-_LIKE = "array<struct<start long, end long, pattern string, value string>>"
+_LIKE = "array<struct<start long, end long, patterns array<string>, value string>>"
 
 
 def _luhn(digits: str) -> bool:
@@ -57,18 +65,35 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _pattern(text: str, start: int) -> str:
-    return _BEFORE.search(text[max(0, start - 30):start])[0].lower()
+def _context(*steps: str) -> str:
+    return "".join(step[-30:].lower() for step in steps)
 
 
-def like_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str]]:
-    """Tokens with five digits or more that no rule matched, each with the pattern before it and a digest of it."""
+def _patterns(text: str, start: int) -> list[str]:
+    """The word and signs right before a place, and the same with one more word; none without a word."""
+    steps = _STEP.findall(text[max(0, start - 80):start])[-2:]
+    if not steps or not steps[-1][:1].isalpha():
+        return []
+    return [_context(steps[-1])] + ([_context(*steps)] if steps[0][:1].isalpha() and len(steps) > 1 else [])
+
+
+def _form(text: str, start: int, value: str) -> list[str]:
+    """The signs before a token with its shape; plain numbers have no shape of their own."""
+    runs = _RUNS.findall(value)
+    if all(run.isdigit() for run in runs):
+        return []
+    shape = _RUNS.sub(lambda m: f"{'9' if m[0].isdigit() else 'a'}{len(m[0])}", value) if len(runs) <= 5 else f"mixed{len(value)}"
+    return [f"{_SIGNS.search(text[max(0, start - 10):start])[0]}\0{shape}"]
+
+
+def like_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, list[str], str]]:
+    """Tokens with five digits or more that no rule matched, each with its patterns and a digest of it."""
     taken, found, i = sorted((s, e) for _, s, e in known), [], 0
     for m in _TOKEN.finditer(text) if _DIGIT.search(text) else ():
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
         if len(_DIGIT.findall(m[0])) >= 5 and not (i < len(taken) and taken[i][0] < m.end()):
-            found.append((*m.span(), _pattern(text, m.start()), _digest(m[0])))
+            found.append((*m.span(), _patterns(text, m.start()) + _form(text, m.start(), m[0]), _digest(m[0])))
     return found
 
 
@@ -85,7 +110,7 @@ def scanned(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""
                 spans = rule_spans(text)
-                seeds = [(s, e, _pattern(text, s), _digest(text[s:e])) for _, s, e in spans]
+                seeds = [(s, e, _patterns(text, s), _digest(text[s:e])) for _, s, e in spans]
                 rows.append((doc_id, spans, seeds, like_identifiers(text, spans)))
             yield pd.DataFrame(rows, columns=["doc_id", "spans", "seeds", "others"])
 
@@ -93,24 +118,76 @@ def scanned(docs: DataFrame) -> DataFrame:
         scan, f"doc_id long, spans {_SPANS}, seeds {_LIKE}, others {_LIKE}")
 
 
-def trusted_patterns(found: DataFrame, rounds: int = 3, least: float = 0.5, support: int = 3) -> DataFrame:
+def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, places): how often the words of each pattern stand before anything at all.
+
+    The wanted patterns reach the workers as one bit each in a map of fixed size,
+    so a few other patterns may be counted as well.
+    """
+    slot = F.crc32(F.col("pattern").cast("binary")) % _SLOTS
+    parts = (patterns.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect())
+    wanted = np.zeros((_SLOTS // 32768, 4096), np.uint8)
+    for part in parts:
+        wanted[part.part] = np.frombuffer(part.bits, np.uint8)
+    bits = wanted.tobytes()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, kept = Counter(), Counter()
+
+        def sift() -> None:
+            for steps, n in seen.items():
+                if all(step[:1].isalpha() for step in steps):
+                    name = _context(*steps)
+                    at = zlib.crc32(name.encode("utf-8", "surrogatepass")) % _SLOTS
+                    if bits[at >> 3] >> (at & 7) & 1:
+                        kept[name] += n
+            seen.clear()
+
+        for batch in batches:
+            for text in batch["text"]:
+                steps = _STEP.findall(text or "")
+                seen.update(zip(steps))
+                seen.update(zip(steps, steps[1:]))
+                if len(seen) > 200_000:
+                    sift()
+            sift()
+            yield pd.DataFrame({"pattern": pd.Series(list(kept), dtype=object), "places": pd.Series(list(kept.values()), dtype="int64")})
+            kept.clear()
+
+    return (docs.select("text").mapInPandas(count, "pattern string, places long")
+            .groupBy("pattern").agg(F.sum("places").alias("places")))
+
+
+def trusted_patterns(docs: DataFrame, found: DataFrame, least: float = 0.2, support: int = 3) -> DataFrame:
     """Patterns that lead to personal data, from the graph of patterns and the values behind them.
 
-    Seeds count as certain. In each round a pattern scores the mean of its
-    values, held down when it has few, and a value that is no seed scores its best
-    pattern. Patterns need ``support`` different seed values and a score of ``least``.
+    A pattern needs ``support`` different known values, and they must be a share of
+    ``least`` of all that stands behind it, ordinary words included. Values behind
+    a trusted pattern are known in the next round, and rounds go on while patterns
+    are added. Labels of secrets are trusted from the start.
     """
-    seeds = found.select(F.explode("seeds").alias("x")).select("x.pattern", "x.value", F.lit(1.0).alias("seed"))
-    others = found.select(F.explode("others").alias("x")).select("x.pattern", "x.value", F.lit(0.0).alias("seed"))
-    graph = staged(seeds.union(others).groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
-    scored = graph.withColumn("score", F.col("seed"))
-    for i in range(rounds):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"),
-                                                 F.sum("seed").alias("seeds"))
-        if i < rounds - 1:
-            values = graph.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-            scored = graph.join(values, "value").withColumn("score", F.greatest("seed", "trust"))
-    return patterns.where((F.col("trust") >= least) & (F.col("seeds") >= support)).select("pattern")
+    def links(column: str, known: bool) -> DataFrame:
+        return (found.select(F.explode(column).alias("x"))
+                .select(F.explode("x.patterns").alias("pattern"), "x.value", F.lit(known).alias("known")))
+
+    graph = staged(links("seeds", True).union(links("others", False)).groupBy("pattern", "value")
+                   .agg(F.max("known").alias("known"), F.count("*").alias("n")), "pattern-graph")
+    able = staged(graph.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("n").alias("n"))
+                  .where(F.col("n_values") >= support), "patterns")
+    plain = F.greatest(F.coalesce("places", F.lit(0)) - F.col("n"), F.lit(0))
+    behind = staged(able.join(occurrences(docs, able), "pattern", "left")
+                    .select("pattern", (F.col("n_values") + plain + 1).alias("behind")), "pattern-places")
+    trusted, before = staged(graph.where(F.col("pattern").rlike(_LABEL)).select("pattern").distinct(), "trusted"), -1
+    while (n := trusted.count()) > before:
+        before = n
+        known = (graph.join(trusted, "pattern", "left_semi").select("value")
+                 .union(graph.where("known").select("value")).distinct())
+        backed = (graph.join(known, "value", "left_semi").groupBy("pattern").agg(F.count("*").alias("backing"))
+                  .where(F.col("backing") >= support).join(behind, "pattern")
+                  .where(F.col("backing") >= least * F.col("behind")))
+        trusted = staged(trusted.union(backed.select("pattern")).distinct(), "trusted")
+    return trusted
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -120,9 +197,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     judged one by one.
     """
     found = staged(scanned(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    others = found.select("row", F.explode("others").alias("x")).select("row", "x.*")
-    learned = (others.join(trusted_patterns(found), "pattern", "left_semi").groupBy("row")
-               .agg(F.sort_array(F.collect_list(F.struct("start", "end", "value"))).alias("learned")))
+    others = (found.select("row", F.explode("others").alias("x"))
+              .select("row", "x.start", "x.end", "x.value", F.explode("x.patterns").alias("pattern")))
+    learned = (others.join(trusted_patterns(docs, found), "pattern", "left_semi").groupBy("row")
+               .agg(F.sort_array(F.collect_set(F.struct("start", "end", "value"))).alias("learned")))
     empty = F.array().cast("array<struct<start: bigint, end: bigint, value: string>>")
     return (found.select("row", "doc_id", "spans").join(learned, "row", "left")
             .select("doc_id", "spans", F.coalesce("learned", empty).alias("learned")))

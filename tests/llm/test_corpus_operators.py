@@ -147,6 +147,21 @@ def test_contexts_reveal_identifiers(spark):
     assert personal_data.masked(docs.limit(0)).count() == 0
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # The addresses, account names and keys are made up for the test.
+    accounts = [f"AC-9912003{i}-XZ" for i in range(4)]
+    texts = [f"please write to contact: user{i}@mail.example.com today" for i in range(6)]
+    texts += [f"or use contact: {x} instead" for x in accounts] + [f"we billed customer {x} twice" for x in accounts]
+    texts += ["then billed customer 7710045512 once", 'set token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" here']
+    texts += [f"call the user{i}@mail.example.com or the office and the bank and the shop and the school" for i in range(4)]
+    texts += ["it weighs the 4929716210556091 grains"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    out = {r.doc_id: r.text for r in personal_data.masked(docs).collect()}
+    assert out[14] == "then billed customer <id> once"
+    assert out[15] == 'set token = "<id>" here'
+    assert out[20] == texts[20]
+
+
 def test_line_cleaning_counts_and_verdict(spark):
     prose = " ".join(f"word{i}" for i in range(60)) + "."
     texts = [None, "", prose, f"{prose}\nHome | News | Sport | About\n{prose}", "Home | News | Sport | More\n" * 30, "a b c a b c\n\na b"]
