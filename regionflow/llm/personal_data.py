@@ -59,7 +59,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("ip", *m.span()))
     for kind, pattern, least, most in (("card", _CARD, 13, 19), ("phone", _PHONE, 9, 15)):
         for m in pattern.finditer(text):
-            digits = "".join(_DIGIT.findall(m[0])) if len(m[0]) < 1000 else ""
+            digits = "".join(_DIGIT.findall(m[0])) if kind == "phone" or len(m[0]) < 1000 else ""
             if least <= len(digits) <= most and (kind == "phone" or _luhn(digits)):
                 found.append((kind, *m.span()))
     return found

@@ -135,6 +135,11 @@ def test_rules_for_personal_data_equal_plain_patterns():
             m.span() for m in re.finditer(rules["phone"], text) if 9 <= len(re.sub(r"\D", "", m[0])) <= 15]
 
 
+def test_phone_number_with_many_signs():
+    number = "+1" + "." * 1000 + "23456789"  # made up for the test
+    assert personal_data.rule_spans(f"call {number} now") == [("phone", 5, 5 + len(number))]
+
+
 def test_contexts_reveal_identifiers(spark):
     # The addresses, numbers and account names are made up for the test.
     rows = [(i, f"please write to contact: user{i}@mail.example.com today") for i in range(6)]
