@@ -77,6 +77,40 @@ def templates(pages: DataFrame, least_pages: int = 5, least_tokens: int = 3) ->
     return classes.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
 
 
+def _holders(parts: list[tuple[str, str, str]]) -> set[int]:
+    """Places of the open tags around a page's article, which no name may drop.
+
+    The article is the article or main element with the most text of its own. A
+    page without these has one if a single named element holds most of its text.
+    """
+    within, size, around, all_text = [], Counter(), {}, 0
+    for at, (kind, name, value) in enumerate(parts):
+        if kind == "text":
+            n = len("".join(value.split()))
+            all_text += n
+            if inner := next((x for x in reversed(within) if x[2]), None):
+                size[inner[2], inner[0]] += n
+        elif kind == "open" and name not in _VOID:
+            named = bool(value and _ASIDE_NAMES.search(value))
+            rank = ("article" if name in ("article", "main") else "tag" if name in _ASIDE and name != "form"
+                    else "named" if named or name == "form" else "")
+            if rank or name not in _INLINE and name != "p":
+                around[at] = within[-1][0] if within else None
+                within.append((at, name, rank))
+        elif kind == "close" and any(x[1] == name for x in within):
+            while within.pop()[1] != name:
+                pass
+    for rank, least in (("article", 0), ("named", all_text / 2)):
+        n, at = max(((n, at) for (r, at), n in size.items() if r == rank), default=(0, None))
+        if n > least:
+            holders = set()
+            while at is not None:
+                holders.add(at)
+                at = around[at]
+            return holders
+    return set()
+
+
 def slot_text(page: str | None, template: set[str]) -> str:
     """Text of a page's open slots, one line per block; an unknown template leaves the elements' names to judge by."""
     blocks, words, within, aside = [], [], [], 0
@@ -86,7 +120,9 @@ def slot_text(page: str | None, template: set[str]) -> str:
             blocks.append(line)
         words.clear()
 
-    for kind, name, value in page_parts(page):
+    parts = list(page_parts(page))
+    holders = _holders(parts)
+    for at, (kind, name, value) in enumerate(parts):
         if kind == "text":
             own = any(x in ("article", "main") for x, _ in within) or not value.strip()
             if not aside and (own or _token(kind, name, value) not in template):
@@ -97,7 +133,7 @@ def slot_text(page: str | None, template: set[str]) -> str:
         if name in _VOID:
             continue
         if kind == "open":
-            out = name in _ASIDE or bool(value and _ASIDE_NAMES.search(value))
+            out = at not in holders and (name in _ASIDE or bool(value and _ASIDE_NAMES.search(value)))
             if out or name not in _INLINE and name != "p":
                 within.append((name, out))
                 aside += out

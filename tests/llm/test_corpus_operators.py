@@ -229,6 +229,15 @@ def test_page_text_without_template(spark):
     assert out[9] == "" and out[10] == "plain text"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><nav>Home</nav><article><p>The story.</article><div class="sidebar">More</div>',
+    '<main>By A<article class="post no-comments"><p>The story.</p></article></main><section id="comments"><article>Nice</article></section>',
+    '<form><div class="post no-comments"><p>The story.</p></div><div class="comments">Nice</div></form>'])
+def test_names_never_drop_the_article(page):
+    text = page_text.slot_text(page, set())
+    assert "The story." in text and not {"Home", "More", "Nice"} & set(text.split())
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     fields, store = "doc_id long, source string, lang string, tokenizer string, tokens long", str(tmp_path / "totals")
     first = spark.createDataFrame([(1, "a", "en", "v1", 10), (2, "a", "en", "v1", 5), (3, "b", None, "v1", 7)], fields)
