@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -132,24 +133,30 @@ def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
         wanted[part.part] = np.frombuffer(part.bits, np.uint8)
     bits = wanted.tobytes()
 
+    def is_wanted(name: str) -> bool:
+        at = zlib.crc32(name.encode("utf-8", "surrogatepass")) % _SLOTS
+        return bool(bits[at >> 3] >> (at & 7) & 1)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, kept = Counter(), Counter()
+        seen, kept, last = Counter(), Counter(), {}
 
         def sift() -> None:
-            for steps, n in seen.items():
-                if all(step[:1].isalpha() for step in steps):
-                    name = _context(*steps)
-                    at = zlib.crc32(name.encode("utf-8", "surrogatepass")) % _SLOTS
-                    if bits[at >> 3] >> (at & 7) & 1:
-                        kept[name] += n
+            for (before, step), n in seen.items():
+                kept[_context(step)] += n
+                if before[:1].isalpha() and is_wanted(name := _context(before, step)):
+                    kept[name] += n
             seen.clear()
+            if len(last) > 200_000:
+                last.clear()
 
         for batch in batches:
             for text in batch["text"]:
                 steps = _STEP.findall(text or "")
-                seen.update(zip(steps))
-                seen.update(zip(steps, steps[1:]))
-                if len(seen) > 200_000:
+                for step in set(steps).difference(last):
+                    last[step] = step[:1].isalpha() and is_wanted(_context(step))
+                # A pattern of two words is wanted only if its last word is.
+                seen.update(compress(zip(["", *steps], steps), map(last.__getitem__, steps)))
+                if max(len(seen), len(last)) > 200_000:
                     sift()
             sift()
             yield pd.DataFrame({"pattern": pd.Series(list(kept), dtype=object), "places": pd.Series(list(kept.values()), dtype="int64")})
