@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.llm import (decontamination, language, line_cleaning, near_duplicates, packing, page_text,
-                            personal_data, sharding, token_totals, toxicity)
+from regionflow.llm import (decontamination, hard_negatives, language, line_cleaning, near_duplicates, packing,
+                            page_text, personal_data, repeated_passages, sharding, token_alignment, token_totals,
+                            toxicity)
+from regionflow.llm.staging import staged
 from regionflow.session import run_folder
 from regionflow.sources.tables import read_table
 
@@ -96,3 +98,38 @@ def token_totals_by_source(spark: SparkSession, tables_dir: str, tokenizer_dir:
     store = run_folder(spark, "token-totals")
     token_totals.commit(token_totals.counted(read_table(spark, tables_dir, "documents"), path, "word_bpe_49k"), store, 1)
     return token_totals.totals(spark, store)
+
+
+def token_alignment_by_document(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of each document fit together, and how common their links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = token_alignment.aligned(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    held = staged(found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
+                               digest.alias("groups_sha256"), "n_overlaps", "n_shared"), "aligned-tokens")
+    support = token_alignment.link_support(token_alignment.pair_counts(held))
+    return held.withColumn("support", support).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "support.n_best", "support.count_sum",
+        "groups_sha256", "n_overlaps", "n_shared")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of 35 words or more found elsewhere too, and a digest of the rest."""
+    found = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, scored on components in steps of 1/256.
+
+    Every seventh row carries the next label, so that some near neighbours differ in it.
+    """
+    def steps(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x))
+
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", steps).alias("vector"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)

@@ -15,7 +15,7 @@ _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _WORD_AND_STOP = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level tokenizers write for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -44,7 +44,7 @@ class WordTokenizer:
     def __init__(self, path: str, max_words: int = 1_000_000):
         self._full = Tokenizer.from_file(path)
         self._model = self._full.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._max_words = max_words
         self._reset()
 
