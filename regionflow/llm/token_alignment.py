@@ -148,8 +148,8 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 1_
 
     In place of ``text`` the result has ``n_a`` and ``n_b`` (tokens of a space and the
     text), ``groups`` (the ids of both tokenizers between common token ends, as in
-    ``5,6|7;8|9,10``), ``links`` (id pairs of the tokens that end together),
-    ``n_overlaps`` (pairs that share a byte) and ``n_shared`` (pairs that share a
+    ``5,6|7;8|9,10``), ``links`` (the tokens that end together; a pair is written as its
+    first id times 2^32 plus its second), ``n_overlaps`` (pairs that share a byte) and ``n_shared`` (pairs that share a
     group). Other columns stay, but those of these names are replaced.
 
     ``byte_pairs`` and ``pieces`` are the files of a byte-level BPE and of a
@@ -158,7 +158,7 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 1_
     changes (such as by its normalisation), have no tokens. About ``batch_chars`` are
     worked on at once; only a single longer text goes beyond.
     """
-    added = {"n_a": "long", "n_b": "long", "groups": "string", "links": "array<struct<a:int,b:int>>",
+    added = {"n_a": "long", "n_b": "long", "groups": "string", "links": "array<long>",
              "n_overlaps": "long", "n_shared": "long"}
     docs = docs.drop(*added)
 
@@ -193,7 +193,7 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 1_
             shared += np.bincount(text_of[i], minlength=n)
 
         offsets = np.append(0, np.cumsum(np.bincount(text_of[last[0]], minlength=n))).astype(np.int32)
-        links = pa.StructArray.from_arrays([pa.array(ids[k][last[k]].astype(np.int32)) for k in (0, 1)], ["a", "b"])
+        links = pa.array((ids[0][last[0]] << 32) | ids[1][last[1]])
         return [*map(pa.array, counts), pa.array(_group_texts(ids, groups, counts[0] + counts[1]), pa.string()),
                 pa.ListArray.from_arrays(offsets, links), pa.array(overlaps), pa.array(shared)]
 
@@ -212,29 +212,26 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 1_
 
 
 def pair_counts(aligned_docs: DataFrame) -> DataFrame:
-    """How many links of the whole corpus hold each id pair: a, b and count."""
-    return aligned_docs.select(F.explode("links").alias("x")).groupBy("x.a", "x.b").agg(F.count("*").alias("count"))
+    """How many links of the whole corpus hold each id pair: link and count."""
+    return aligned_docs.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("count"))
 
 
 def link_support(counts: DataFrame, links: str = "links") -> Column:
-    """A struct for each row's links: ``n_best`` whose count is the highest of their b id, and ``count_sum`` over all.
+    """A struct for each row's links: ``n_best`` whose count is the highest of their second id, and ``count_sum`` over all.
 
     ``counts`` comes to the Spark driver; it has one row for each id pair at most.
     """
-    table = counts.toPandas()
-    key = (table["a"].to_numpy(np.int64) << 32) | table["b"].to_numpy(np.int64)
-    order = np.argsort(key)
-    best = (table["count"] == table.groupby("b")["count"].transform("max")).to_numpy()
-    sent = counts.sparkSession.sparkContext.broadcast((key[order], table["count"].to_numpy(np.int64)[order], best[order]))
+    table = counts.toPandas().sort_values("link")
+    best = table["count"] == table.groupby(table["link"] & 0xFFFFFFFF)["count"].transform("max")
+    sent = counts.sparkSession.sparkContext.broadcast([x.to_numpy(np.int64) for x in (table["link"], table["count"], best)])
 
     @F.pandas_udf("n_best long, count_sum long")
-    def support(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        keys, count, best = sent.value
-        size = a.map(len).to_numpy()
-        text = np.repeat(np.arange(len(a)), size)
-        at = np.searchsorted(keys, (np.concatenate([*a, []]).astype(np.int64) << 32) | np.concatenate([*b, []]).astype(np.int64))
-        total = np.zeros(len(a), np.int64)
-        np.add.at(total, text, count[at])
-        return pd.DataFrame({"n_best": np.bincount(text[best[at]], minlength=len(a)), "count_sum": total})
-
-    return support(F.col(links)["a"], F.col(links)["b"])
+    def support(links: pd.Series) -> pd.DataFrame:
+        known, count, best = sent.value
+        out = np.zeros((len(links), 2), np.int64)
+        for row, own in zip(out, links):
+            at = np.searchsorted(known, own)
+            row[:] = best[at].sum(), count[at].sum()
+        return pd.DataFrame(out, columns=["n_best", "count_sum"])
+
+    return support(links)

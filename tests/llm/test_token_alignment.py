@@ -61,7 +61,7 @@ def test_groups_and_supports_equal_a_walk_over_token_ends(spark):
         r = rows[i]
         assert r.other == "kept" and r.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in g)
         assert (r.n_a, r.n_b) == (sum(len(a) for a, _ in g), sum(len(b) for _, b in g))
-        assert [tuple(x) for x in r.links] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
+        assert [(x >> 32, x & 0xFFFFFFFF) for x in r.links] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
         assert r.s.n_best == sum(counts[x] == best[x[1]] for x in links[i]) and r.s.count_sum == sum(counts[x] for x in links[i])
     assert rows[8].n_a == 0 and rows[6].n_a > 0 and rows[10].n_a > 0
 
