@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,8 @@ from regionflow.llm.word_tokens import byte_letters
 #: How byte-level BPE cuts a text before it merges bytes.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_BLANK = re.compile(r"\s{10000}")
+_CUT = re.compile(r"(?<=[^ ▁]) (?=[^\s▁])")
+_UNUSUAL = re.compile(r"^ | (?:\s|▁|$)|▁")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -110,6 +113,8 @@ class Pieces:
         for i in range(self._model.get_piece_size()):
             piece = self._model.id_to_piece(i)
             byte = _BYTE_PIECE.fullmatch(piece)
+            if re.search("[^▁]▁", piece):
+                raise ValueError(f"texts can't be cut at blanks: token {i} of {path} goes on after one")
             self.pieces.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
 
     def encode(self, text: str) -> list[int]:
@@ -143,68 +148,131 @@ def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], tokens: np.nda
     return ["".join(parts[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
-def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 1_000_000) -> DataFrame:
+class _Aligned(NamedTuple):
+    """How the tokens of each of several texts fit together; ``links`` of all texts follow one another."""
+
+    known: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    groups: list[str]
+    n_links: np.ndarray
+    links: np.ndarray
+    n_overlaps: np.ndarray
+    n_shared: np.ndarray
+
+
+def _encoded(texts: list[str], byte_pairs: str, pieces: str) -> tuple[np.ndarray, list, list]:
+    """For each text with a space before it: whether both tokenizers keep its bytes, and their ids and numbers of ids.
+
+    Texts that neither begin nor end with white space are encoded many at a time.
+    """
+    a, b, *piece_sizes = _tokenizers(byte_pairs, pieces)
+    known = np.zeros(len(texts), bool)
+    ids, counts = ([], []), ([], [])
+    alone = np.flatnonzero([x.strip() != x or not x or "▁" in x for x in texts])
+    cuts = np.unique(np.concatenate([np.arange(0, len(texts), 2000), alone, alone + 1, [len(texts)]])).astype(int).tolist()
+    ahead = list(zip(cuts, cuts[1:]))[::-1]
+    while ahead:
+        start, end = ahead.pop()
+        text = " " + " ".join(texts[start:end])
+        both, raw = (a.encode(text), b.encode(text[1:])), text.encode()
+        if b"".join(map(a.pieces.__getitem__, both[0])) == raw == b"".join(map(b.pieces.__getitem__, both[1])):
+            known[start:end] = True
+        elif end - start > 1:
+            ahead += [(i, i + 1) for i in reversed(range(start, end))]
+            continue
+        else:
+            both = [], []
+        ends = np.cumsum([len(x.encode()) + 1 for x in texts[start:end]])
+        for k in (0, 1):
+            own = np.array(both[k], np.int64)
+            ids[k].append(own)
+            counts[k].append(np.diff(np.searchsorted(np.cumsum(piece_sizes[k][own]), ends, side="right"), prepend=0))
+    return known, *([np.concatenate([np.zeros(0, np.int64), *x]) for x in y] for y in (ids, counts))
+
+
+def _align(texts: list[str], byte_pairs: str, pieces: str) -> _Aligned:
+    """Align texts, each with a space before it, by products of incidence matrices."""
+    n, piece_sizes = len(texts), _tokenizers(byte_pairs, pieces)[2:]
+    known, ids, counts = _encoded(texts, byte_pairs, pieces)
+    sizes = [piece_sizes[k][ids[k]] for k in (0, 1)]
+    ends = [np.cumsum(x) for x in sizes]
+    text_of = np.repeat(np.arange(n), counts[0])
+
+    by_byte = [incidence(np.repeat(np.arange(len(x)), x)) for x in sizes]
+    overlaps, last = np.zeros(n, np.int64), [[np.zeros(0, np.int64)] for _ in (0, 1)]
+    for i, j, _ in row_products(by_byte[0][0], by_byte[1][1]):
+        overlaps += np.bincount(text_of[i], minlength=n)
+        together = ends[0][i] == ends[1][j]
+        last[0].append(i[together])
+        last[1].append(j[together])
+    last = [np.concatenate(x) for x in last]
+
+    groups = [np.searchsorted(last[k], np.arange(len(ids[k]))) for k in (0, 1)]
+    by_group = [incidence(x) for x in groups]
+    shared = np.zeros(n, np.int64)
+    for i, _, _ in row_products(by_group[0][1], by_group[1][0]):
+        shared += np.bincount(text_of[i], minlength=n)
+    return _Aligned(known, *counts, _group_texts(ids, groups, counts[0] + counts[1]), np.bincount(text_of[last[0]], minlength=n),
+                    (ids[0][last[0]] << 32) | ids[1][last[1]], overlaps, shared)
+
+
+def units(text: str) -> list[str]:
+    """Cut a text at the blanks where both kinds of tokenizer always begin a new token.
+
+    These are single blanks before a sign that isn't white space. A text that holds
+    the sign for blanks inside pieces is cut around it.
+    """
+    return _CUT.split(text) if _UNUSUAL.search(text) else text.split(" ")
+
+
+def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 2_000_000) -> DataFrame:
     """Tokenise each text twice and tell how the tokens fit together.
 
     In place of ``text`` the result has ``n_a`` and ``n_b`` (tokens of a space and the
     text), ``groups`` (the ids of both tokenizers between common token ends, as in
     ``5,6|7;8|9,10``), ``links`` (the tokens that end together; a pair is written as its
-    first id times 2^32 plus its second), ``n_overlaps`` (pairs that share a byte) and ``n_shared`` (pairs that share a
-    group). Other columns stay, but those of these names are replaced.
+    first id times 2^32 plus its second), ``n_overlaps`` (pairs that share a byte) and
+    ``n_shared`` (pairs that share a group). Other columns stay, but those of these
+    names are replaced.
 
     ``byte_pairs`` and ``pieces`` are the files of a byte-level BPE and of a
     sentence-piece model, at the same path on every machine. Strings that look like
     special tokens are plain text. Texts that are null or empty, or that a tokenizer
     changes (such as by its normalisation), have no tokens. About ``batch_chars`` are
-    worked on at once; only a single longer text goes beyond.
+    worked on at once; only a single longer text goes beyond. Of the words between
+    blanks, each different one is aligned once for them.
     """
-    added = {"n_a": "long", "n_b": "long", "groups": "string", "links": "array<long>",
-             "n_overlaps": "long", "n_shared": "long"}
+    added = {"n_a": "long", "n_b": "long", "groups": "string", "links": "array<long>", "n_overlaps": "long", "n_shared": "long"}
     docs = docs.drop(*added)
 
     def align(texts: list) -> list[pa.Array]:
-        a, b, *piece_sizes = _tokenizers(byte_pairs, pieces)
-        found = []
-        for text in texts:
-            both = (a.encode(" " + text), b.encode(text)) if text else ([], [])
-            raw = (" " + text).encode() if text else b""
-            same = b"".join(map(a.pieces.__getitem__, both[0])) == raw == b"".join(map(b.pieces.__getitem__, both[1]))
-            found.append(both if same else ([], []))
-        n = len(texts)
-        counts = [np.array([len(x[k]) for x in found], np.int64) for k in (0, 1)]
-        ids = [np.fromiter(chain.from_iterable(x[k] for x in found), np.int64, counts[k].sum()) for k in (0, 1)]
-        sizes = [piece_sizes[k][ids[k]] for k in (0, 1)]
-        ends = [np.cumsum(x) for x in sizes]
-        text_of = np.repeat(np.arange(n), counts[0])
-
-        by_byte = [incidence(np.repeat(np.arange(len(x)), x)) for x in sizes]
-        overlaps, last = np.zeros(n, np.int64), [[np.zeros(0, np.int64)] for _ in (0, 1)]
-        for i, j, _ in row_products(by_byte[0][0], by_byte[1][1]):
-            overlaps += np.bincount(text_of[i], minlength=n)
-            together = ends[0][i] == ends[1][j]
-            last[0].append(i[together])
-            last[1].append(j[together])
-        last = [np.concatenate(x) for x in last]
-
-        groups = [np.searchsorted(last[k], np.arange(len(ids[k]))) for k in (0, 1)]
-        by_group = [incidence(x) for x in groups]
-        shared = np.zeros(n, np.int64)
-        for i, _, _ in row_products(by_group[0][1], by_group[1][0]):
-            shared += np.bincount(text_of[i], minlength=n)
-
-        offsets = np.append(0, np.cumsum(np.bincount(text_of[last[0]], minlength=n))).astype(np.int32)
-        links = pa.array((ids[0][last[0]] << 32) | ids[1][last[1]])
-        return [*map(pa.array, counts), pa.array(_group_texts(ids, groups, counts[0] + counts[1]), pa.string()),
-                pa.ListArray.from_arrays(offsets, links), pa.array(overlaps), pa.array(shared)]
+        number: dict[str, int] = {}
+        codes = [[number.setdefault(x, len(number)) for x in units(text)] if text else [] for text in texts]
+        found = _align(list(number), byte_pairs, pieces)
+        codes = [own if found.known[own].all() else [] for own in codes]
+        flat = np.fromiter(chain.from_iterable(codes), np.int64)
+        ends = np.cumsum([len(x) for x in codes])
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values[flat]))[np.append(0, ends)])
+
+        groups = [";".join(map(found.groups.__getitem__, own)) for own in codes]
+        width = found.n_links[flat]
+        source = np.repeat((np.cumsum(found.n_links) - found.n_links)[flat] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        offsets = np.append(0, np.cumsum(total(found.n_links))).astype(np.int32)
+        links = pa.ListArray.from_arrays(offsets, pa.array(found.links[source]))
+        return [pa.array(total(found.n_a)), pa.array(total(found.n_b)), pa.array(groups, pa.string()), links,
+                pa.array(total(found.n_overlaps)), pa.array(total(found.n_shared))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("text")
             rest = batch.select([name for name in batch.schema.names if name != "text"])
-            slices = np.cumsum([len(x or "") for x in texts]) // batch_chars
+            slices = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // batch_chars
             cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
             for start, end in zip(cuts, cuts[1:]):
-                columns = [*rest.slice(start, end - start).columns, *align(texts[start:end])]
+                columns = [*rest.slice(start, end - start).columns, *align(texts[start:end].to_pylist())]
                 yield pa.RecordBatch.from_arrays(columns, [*rest.schema.names, *added])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from regionflow.llm.token_alignment import Csr, aligned, link_support, pair_counts, row_products
 
 TEXTS = ["The quick brown fox jumps over the lazy dog.", "naïve café — 中文字 текст 🎉\n\n\tindented   text", None, "", " ",
-         "x", "<|endoftext|> and <s> are plain text here</s>", "ﬁ ligature and ①", "the sign a▁b reads as a space",
+         "x", " leading", "trailing ", "a  b \n c\u3000 d \x1c e \u00a0f", "it's 's  's", "<|endoftext|> and <s> are plain text here</s>", "ﬁ ligature and ①", "the sign a▁b reads as a space",
          "word " * 3000, " " * 30_000 + "end", "The quick brown fox jumps over the lazy dog.", "unbelievably internationalization 1234567"]
 
 
@@ -63,7 +63,7 @@ def test_groups_and_supports_equal_a_walk_over_token_ends(spark):
         assert (r.n_a, r.n_b) == (sum(len(a) for a, _ in g), sum(len(b) for _, b in g))
         assert [(x >> 32, x & 0xFFFFFFFF) for x in r.links] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
         assert r.s.n_best == sum(counts[x] == best[x[1]] for x in links[i]) and r.s.count_sum == sum(counts[x] for x in links[i])
-    assert rows[8].n_a == 0 and rows[6].n_a > 0 and rows[10].n_a > 0
+    assert [i for i, r in rows.items() if not r.n_a] == [i for i, t in enumerate(TEXTS) if not t or "▁" in t]
 
 
 def test_empty_table(spark):
