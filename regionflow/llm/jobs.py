@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from regionflow.llm import (decontamination, hard_negatives, language, line_cleaning, near_duplicates, packing,
                             page_text, personal_data, repeated_passages, sharding, token_alignment, token_totals,
                             toxicity)
-from regionflow.llm.staging import staged
 from regionflow.session import run_folder
 from regionflow.sources.tables import read_table
 
@@ -106,12 +105,11 @@ def token_alignment_by_document(spark: SparkSession, tables_dir: str, tokenizer_
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = token_alignment.aligned(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    held = staged(found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
-                               digest.alias("groups_sha256"), "n_overlaps", "n_shared"), "aligned-tokens")
-    support = token_alignment.link_support(token_alignment.pair_counts(held))
-    return held.withColumn("support", support).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "support.n_best", "support.count_sum",
-        "groups_sha256", "n_overlaps", "n_shared")
+    counts = found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
+                          digest.alias("groups_sha256"), "n_overlaps", "n_shared")
+    return token_alignment.with_link_support(counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256",
+        "n_overlaps", "n_shared")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

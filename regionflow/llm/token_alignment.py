@@ -20,15 +20,15 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from regionflow.llm.staging import staged
 from regionflow.llm.word_tokens import byte_letters
 
 #: How byte-level BPE cuts a text before it merges bytes.
@@ -279,27 +279,19 @@ def aligned(docs: DataFrame, byte_pairs: str, pieces: str, batch_chars: int = 2_
     return docs.mapInArrow(run, ", ".join([*kept, *(f"{n} {t}" for n, t in added.items())]))
 
 
-def pair_counts(aligned_docs: DataFrame) -> DataFrame:
-    """How many links of the whole corpus hold each id pair: link and count."""
-    return aligned_docs.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("count"))
+def with_link_support(aligned_docs: DataFrame) -> DataFrame:
+    """Replace ``links`` by how common they are in the whole corpus: ``n_best`` and ``count_sum``.
 
-
-def link_support(counts: DataFrame, links: str = "links") -> Column:
-    """A struct for each row's links: ``n_best`` whose count is the highest of their second id, and ``count_sum`` over all.
-
-    ``counts`` comes to the Spark driver; it has one row for each id pair at most.
+    An id pair's count is the number of links that hold it. ``n_best`` are the links
+    whose count is the highest of their second id, ``count_sum`` adds up the counts of
+    all. A text without links has zeros. Repeated rows stay rows of their own. The
+    table of pair counts is broadcast; the vocabularies bound its size.
     """
-    table = counts.toPandas().sort_values("link")
-    best = table["count"] == table.groupby(table["link"] & 0xFFFFFFFF)["count"].transform("max")
-    sent = counts.sparkSession.sparkContext.broadcast([x.to_numpy(np.int64) for x in (table["link"], table["count"], best)])
-
-    @F.pandas_udf("n_best long, count_sum long")
-    def support(links: pd.Series) -> pd.DataFrame:
-        known, count, best = sent.value
-        out = np.zeros((len(links), 2), np.int64)
-        for row, own in zip(out, links):
-            at = np.searchsorted(known, own)
-            row[:] = best[at].sum(), count[at].sum()
-        return pd.DataFrame(out, columns=["n_best", "count_sum"])
-
-    return support(links)
+    held = staged(aligned_docs.drop("n_best", "count_sum", "link_row").withColumn("link_row", F.monotonically_increasing_id()), "aligned-tokens")
+    links = held.select("link_row", F.explode("links").alias("link"))
+    counts = staged(links.groupBy("link").agg(F.count("*").alias("count")).withColumn("b", F.expr("link & 4294967295")), "link-counts")
+    best = counts.groupBy("b").agg(F.max("count").alias("highest"))
+    known = counts.join(best, "b").select("link", "count", (F.col("count") == F.col("highest")).alias("best"))
+    support = (links.join(F.broadcast(known), "link").groupBy("link_row")
+               .agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")))
+    return held.drop("links").join(support, "link_row", "left").drop("link_row").na.fill(0, ["n_best", "count_sum"])

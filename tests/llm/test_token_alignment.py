@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regionflow.llm.token_alignment import Csr, aligned, link_support, pair_counts, row_products
+from regionflow.llm.token_alignment import Csr, aligned, row_products, with_link_support
 
 TEXTS = ["The quick brown fox jumps over the lazy dog.", "naïve café — 中文字 текст 🎉\n\n\tindented   text", None, "", " ",
          "x", " leading", "trailing ", "a  b \n c\u3000 d \x1c e \u00a0f", "it's 's  's", "<|endoftext|> and <s> are plain text here</s>", "ﬁ ligature and ①", "the sign a▁b reads as a space",
@@ -50,7 +50,7 @@ def walked(text):
 def test_groups_and_supports_equal_a_walk_over_token_ends(spark):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_a string")
     found = aligned(docs.withColumn("other", F.lit("kept")), *files(), batch_chars=20_000).checkpoint()
-    rows = {r.doc_id: r for r in found.withColumn("s", link_support(pair_counts(found))).collect()}
+    rows = {r.doc_id: r for r in with_link_support(found.withColumn("link_list", F.col("links"))).collect()}
     groups = {i: walked(t) for i, t in enumerate(TEXTS)}
     links = {i: [(a[-1], b[-1]) for a, b in g] for i, g in groups.items()}
     counts = Counter(x for found in links.values() for x in found)
@@ -61,14 +61,14 @@ def test_groups_and_supports_equal_a_walk_over_token_ends(spark):
         r = rows[i]
         assert r.other == "kept" and r.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in g)
         assert (r.n_a, r.n_b) == (sum(len(a) for a, _ in g), sum(len(b) for _, b in g))
-        assert [(x >> 32, x & 0xFFFFFFFF) for x in r.links] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
-        assert r.s.n_best == sum(counts[x] == best[x[1]] for x in links[i]) and r.s.count_sum == sum(counts[x] for x in links[i])
+        assert [(x >> 32, x & 0xFFFFFFFF) for x in r.link_list] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
+        assert r.n_best == sum(counts[x] == best[x[1]] for x in links[i]) and r.count_sum == sum(counts[x] for x in links[i])
     assert [i for i, r in rows.items() if not r.n_a] == [i for i, t in enumerate(TEXTS) if not t or "▁" in t]
 
 
 def test_empty_table(spark):
     found = aligned(spark.createDataFrame([], "doc_id long, text string"), *files())
-    assert found.withColumn("s", link_support(pair_counts(found))).collect() == []
+    assert with_link_support(found).collect() == []
 
 
 def test_row_products_equal_dense_products():
