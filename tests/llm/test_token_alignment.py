@@ -63,7 +63,7 @@ def test_groups_and_supports_equal_a_walk_over_token_ends(spark):
         assert (r.n_a, r.n_b) == (sum(len(a) for a, _ in g), sum(len(b) for _, b in g))
         assert [(x >> 32, x & 0xFFFFFFFF) for x in r.link_list] == links[i] and r.n_shared == sum(len(a) * len(b) for a, b in g)
         assert r.n_best == sum(counts[x] == best[x[1]] for x in links[i]) and r.count_sum == sum(counts[x] for x in links[i])
-    assert [i for i, r in rows.items() if not r.n_a] == [i for i, t in enumerate(TEXTS) if not t or "▁" in t]
+    assert sorted(i for i, r in rows.items() if not r.n_a) == [i for i, t in enumerate(TEXTS) if not t or "▁" in t]
 
 
 def test_empty_table(spark):
