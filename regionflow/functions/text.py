@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# Split points of a CSV line: commas followed by an even number of quotes. Possessive
-# quantifiers never step back, so lines with thousands of quoted fields need no deep stack.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# Columns of a raw CSV line that are read; further ones are ignored.
+MAX_FIELDS = 64
 
 
 def _as_col(c: str | Column) -> Column:
@@ -44,5 +43,17 @@ def split_list(c: str | Column, sep: str = ",") -> Column:
 
 
 def csv_fields(c: str | Column) -> Column:
-    """A CSV line's fields as an array, split on commas outside double quotes (quotes kept)."""
-    return F.split(_as_col(c), CSV_FIELD_SPLIT, -1)
+    """A CSV line's first ``MAX_FIELDS`` fields as an array, unquoted; missing and bare empty ones are NULL.
+
+    The parsed line is passed on as a lambda's argument, so it is parsed once, not for every field.
+    """
+    names = [f"c{i}" for i in range(MAX_FIELDS)]
+    options = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
+    parsed = F.from_csv(_as_col(c), ", ".join(f"{n} string" for n in names), options)
+    return F.get(F.transform(F.array(parsed), lambda line: F.array(*[line[n] for n in names])), 0)
+
+
+def csv_field_count(c: str | Column) -> Column:
+    """How many fields a CSV line has: one more than its commas outside double quotes."""
+    bare = F.regexp_replace(_as_col(c), '"[^"]*+"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1

@@ -107,31 +107,33 @@ def wide_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpivot_days(wide, ["uid", "country_region", "province_state", "admin2"])
 
 
-EXTRACT_COLUMNS = ("location", "date", "total_vaccinations", "people_vaccinated",
-                   "people_fully_vaccinated")
-EXTRACT_DDL = ("location string, date date, total_vaccinations bigint, people_vaccinated bigint, "
-               "people_fully_vaccinated bigint")
+# Columns of the merged feed that charts need, in the extracts' order.
+EXTRACT_DDL = (
+    "location string, date date, total_cases bigint, new_cases bigint, new_cases_smoothed double, total_deaths bigint, "
+    "new_deaths bigint, new_deaths_smoothed double, new_tests bigint, total_tests bigint, positive_rate double, "
+    "tests_per_case double, total_vaccinations bigint, people_vaccinated bigint, people_fully_vaccinated bigint, "
+    "new_vaccinations bigint")
+EXTRACT_COLUMNS = tuple(column.split()[0] for column in EXTRACT_DDL.split(", "))
 
 
 def cases_vaccine_extracts(spark: SparkSession, tables_dir: str,
                            locations: Sequence[str] | DataFrame | None = None,
                            target_dir: str | None = None) -> DataFrame:
-    """Prune the merged feed to its chart columns and write one CSV extract per location.
+    """Prune the merged cases-and-vaccinations feed to its chart columns and write one CSV extract per location.
 
     The pruned feed is written as CSV with a header; the extracts are one
     partitioned write of the chosen locations, so each location's file lacks
     the location column (it moves into the folder name). ``locations``
-    defaults to every location of the metadata table; a name without rows
+    defaults to every location of the feed; a name without rows
     gives an empty extract. Returns the extracts read back, with
     ``extract`` naming the location.
     """
     folder = target_dir or run_folder(spark, "cases_vaccine_extracts")
     pruned_path = os.path.join(folder, "pruned_csv")
-    pruned = read_table(spark, tables_dir, "vaccinations").select(*EXTRACT_COLUMNS)
-    csv_export(pruned, pruned_path)
+    csv_export(read_table(spark, tables_dir, "merged_feed").select(*EXTRACT_COLUMNS), pruned_path)
     written = csv_scan(spark, pruned_path, EXTRACT_DDL)
     if locations is None:
-        chosen = read_table(spark, tables_dir, "vaccine_locations").select("location")
+        chosen = written.select("location")
     elif isinstance(locations, DataFrame):
         chosen = locations.select(F.col(locations.columns[0]).alias("location"))
     else:

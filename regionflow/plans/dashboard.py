@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.casts import whole_number
 from regionflow.functions.dates import file_day, parse_date
 from regionflow.functions.text import trim_blanks
-from regionflow.sinks.tables import complete_copy, name_tables
+from regionflow.sinks.tables import name_tables, warehouse_copy
 from regionflow.sources.tables import read_table
 
 
@@ -51,14 +51,14 @@ def state_dashboard_refresh(spark: SparkSession, tables_dir: str, country: str |
     codes, feed = read_table(spark, tables_dir, "place_codes"), read_table(spark, tables_dir, "state_vaccine_feed")
     country = country or country_of_feed(codes, feed)
     folders = {
-        f"{prefix}_cases": complete_copy(newest_area_cases(read_table(spark, tables_dir, "case_reports"), country), "dashboard"),
-        f"{prefix}_doses": complete_copy(newest_district_doses(feed), "dashboard")}
+        f"{prefix}_cases": warehouse_copy(newest_area_cases(read_table(spark, tables_dir, "case_reports"), country), f"{prefix}_cases"),
+        f"{prefix}_doses": warehouse_copy(newest_district_doses(feed), f"{prefix}_doses")}
     cases, doses = (spark.read.parquet(path) for path in folders.values())
     states = (codes.where(F.col("country_region") == F.lit(country)).select("province_state", "code", "population")
               .join(cases.groupBy("province_state").agg(F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths")),
                     "province_state", "left")
               .join(doses.groupBy("province_state").agg(F.sum("first_doses").alias("first_doses"),
                                                         F.sum("second_doses").alias("second_doses")), "province_state", "left"))
-    folders[f"{prefix}_states"] = complete_copy(states, "dashboard")
+    folders[f"{prefix}_states"] = warehouse_copy(states, f"{prefix}_states")
     name_tables(spark, folders)
     return spark.table(f"{prefix}_states")

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from regionflow.functions.casts import whole_number
 from regionflow.functions.dates import file_day, parse_date
@@ -22,13 +20,13 @@ from regionflow.operators.relational import enrich_inner, latest_per_key, sort_b
 from regionflow.session import run_folder
 from regionflow.sinks.tables import (
     name_tables,
+    replace_tables,
     table_append,
     table_refresh,
     table_replace_as,
-    table_truncate,
+    warehouse_copy,
 )
 from regionflow.sources.report_lines import (
-    CASE_TABLE_DDL,
     accepted_case_rows,
     classify_lines,
     folder_lines,
@@ -39,7 +37,6 @@ from regionflow.sources.report_lines import (
 from regionflow.sources.tables import read_table
 
 REPORT_LINES_DDL = "file_name string, line_no bigint, line string"
-REJECTS_DDL = "file_name string, line_no bigint, reason string"
 
 
 def _folder(spark: SparkSession, job: str, target_dir: str | None) -> str:
@@ -53,21 +50,13 @@ def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_report_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse raw lines and replace ``folder``/cases and ``folder``/rejects in full.
+    """Parse raw lines, replace ``folder``/report_lines in full and return the case table in it.
 
-    The accepted and rejected rows come from one classification, persisted
-    (memory, spilling to disk) so the raw lines are parsed once for both
-    tables. Its lineage is one scan and one parse, so a block lost with an
-    executor is simply recomputed from the raw lines.
+    Every line is parsed and written once, in a partition for its kind: accepted lines
+    are the case table, rejected ones stand beside it with their reasons.
     """
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table_refresh(rejected_lines(classified), os.path.join(folder, "rejects"),
-                      StructType.fromDDL(REJECTS_DDL))
-        return table_refresh(accepted_case_rows(classified), os.path.join(folder, "cases"),
-                             StructType.fromDDL(CASE_TABLE_DDL))
-    finally:
-        classified.unpersist()
+    stored = replace_tables(folder, {"report_lines": classify_lines(lines)}, partition_by=["kind"])["report_lines"]
+    return accepted_case_rows(stored)
 
 
 def global_daily_cases_load(spark: SparkSession, tables_dir: str,
@@ -90,8 +79,9 @@ def report_folder_load(spark: SparkSession, landing: str, table: str = "case_rep
     replaced in full once all files are loaded, so a failed load changes neither.
     """
     folder = run_folder(spark, "report_folder_load")
-    load_report_lines(folder_lines(spark, landing), folder)
-    name_tables(spark, {table: os.path.join(folder, "cases"), f"{table}_rejects": os.path.join(folder, "rejects")})
+    classified = replace_tables(folder, {"report_lines": classify_lines(folder_lines(spark, landing))})["report_lines"]
+    name_tables(spark, {table: warehouse_copy(accepted_case_rows(classified), table),
+                        f"{table}_rejects": warehouse_copy(rejected_lines(classified), f"{table}_rejects")})
     return spark.table(table)
 
 
@@ -104,7 +94,7 @@ def latest_report_file(lines: DataFrame) -> str | None:
 
 def single_report_refresh(spark: SparkSession, tables_dir: str, file_name: str | None = None,
                           target_dir: str | None = None) -> DataFrame:
-    """Empty the case table, then load the accepted lines of one report file.
+    """Replace the case table by the accepted lines of one report file.
 
     ``file_name`` defaults to the latest day's file. A file that does not
     exist leaves the table empty. The equality filter on ``file_name`` is
@@ -114,7 +104,6 @@ def single_report_refresh(spark: SparkSession, tables_dir: str, file_name: str |
     if file_name is None:
         file_name = latest_report_file(lines)
     folder = _folder(spark, "single_report_refresh", target_dir)
-    table_truncate(spark, os.path.join(folder, "cases"), StructType.fromDDL(CASE_TABLE_DDL))
     chosen = lines.where(F.col("file_name") == F.lit(file_name))
     return load_report_lines(chosen, folder)
 
@@ -187,8 +176,7 @@ def vaccine_locations_load(spark: SparkSession, tables_dir: str,
     folder = _folder(spark, "vaccine_locations_load", target_dir)
     path = os.path.join(folder, "locations")
     table = vaccine_locations_table(read_table(spark, tables_dir, "vaccine_locations"))
-    table_append(table, path)
-    return spark.read.parquet(path)
+    return table_append(table, path, load=tables_dir)
 
 
 VACCINATION_FEEDS = ("vaccinations", "doses_by_vaccine", "doses_by_age")
@@ -198,15 +186,13 @@ def vaccination_feeds_load(spark: SparkSession, tables_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     """Append each vaccination feed unchanged to its own table; report rows loaded.
 
-    Each feed's table keeps the feed's schema. ``rows`` counts the rows of
-    this load (every input row, repeats included), not rows already in a
-    table that was appended to before.
+    Each feed's table keeps the feed's schema. ``rows`` counts the rows that
+    the tables hold. Loading the same folder again adds nothing.
     """
     folder = _folder(spark, "vaccination_feeds_load", target_dir)
     counts = []
     for feed in VACCINATION_FEEDS:
-        rows = read_table(spark, tables_dir, feed)
-        table_append(rows, os.path.join(folder, feed))
+        rows = table_append(read_table(spark, tables_dir, feed), os.path.join(folder, feed), load=tables_dir)
         counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "rows"))
     return union_by_name(counts)
 
@@ -311,10 +297,8 @@ def state_vaccine_table(spark: SparkSession, tables_dir: str, country: str | Non
     if country is None:
         country = focus_country(spark, tables_dir)
     folder = _folder(spark, "state_vaccine_table", target_dir)
-    cleaned_path = os.path.join(folder, "state_vaccines")
-    cleaned = clean_state_feed(read_table(spark, tables_dir, "state_vaccine_feed"))
-    table_truncate(spark, cleaned_path, cleaned.schema)
-    loaded = table_refresh(cleaned, cleaned_path)
+    loaded = table_refresh(clean_state_feed(read_table(spark, tables_dir, "state_vaccine_feed")),
+                           os.path.join(folder, "state_vaccines"))
     codes = read_table(spark, tables_dir, "place_codes").where(F.col("country_region") == F.lit(country))
     served = enrich_inner(loaded, codes, {"state": "province_state"}, ["code", "population"])
     return table_replace_as(served, os.path.join(folder, "state_vaccine_superset"))
@@ -324,12 +308,10 @@ def location_vaccine_table(spark: SparkSession, tables_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     """Reload the vaccination series, then serve it joined to location metadata."""
     folder = _folder(spark, "location_vaccine_table", target_dir)
-    series_path = os.path.join(folder, "vaccinations")
     series = read_table(spark, tables_dir, "vaccinations").select(
         "location", "date", "total_vaccinations", "people_vaccinated", "people_fully_vaccinated",
         "total_distributed")
-    table_truncate(spark, series_path, series.schema)
-    loaded = table_refresh(series, series_path)
+    loaded = table_refresh(series, os.path.join(folder, "vaccinations"))
     meta = read_table(spark, tables_dir, "vaccine_locations")
     served = enrich_inner(loaded, meta, {"location": "location"}, ["iso_code", "vaccines", "source_name"])
     return table_replace_as(served, os.path.join(folder, "vaccine_superset"))

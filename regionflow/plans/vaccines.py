@@ -9,6 +9,7 @@ from regionflow.functions.casts import whole_number
 from regionflow.functions.dates import parse_date
 from regionflow.operators import metrics, timeseries
 from regionflow.operators.relational import latest_per_key
+from regionflow.plans.dashboard import country_of_feed
 from regionflow.plans.loads import LOCATION_DATE_FORMATS, focus_country
 from regionflow.sources.tables import read_table
 
@@ -293,6 +294,7 @@ def state_doses_per_million(spark: SparkSession, tables_dir: str, country: str |
            .groupBy("state", "date").agg(F.sum("change").alias("new_doses")))
     week = Window.partitionBy("state").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     smoothed = new.withColumn("daily_doses", F.avg("new_doses").over(week))
+    country = country or country_of_feed(read_table(spark, tables_dir, "place_codes"), read_table(spark, tables_dir, "state_vaccine_feed"))
     joined = smoothed.join(_codes_of(spark, tables_dir, country), "state", "left")
     return metrics.per_capita(joined, "daily_doses", "population", 1e6, out="daily_doses_per_million").select(
         "state", "date", "new_doses", "daily_doses", "population", "daily_doses_per_million")
@@ -311,3 +313,55 @@ def dose_completion_by_location(spark: SparkSession, tables_dir: str) -> DataFra
     return people.select("first.location", (F.size(lacking) == 0).cast("long").alias("done")).groupBy("location").agg(
         F.count("*").alias("people_first_dose"), F.sum("done").alias("people_completed"),
         F.avg("done").alias("completion_share"))
+
+
+def dose_register_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative doses and people per location and calendar day, from the register of single doses.
+
+    Copies of a dose count once. A person is fully vaccinated while they have as many doses
+    at the location as the largest requirement among them, so a later dose with a higher one
+    can take them out again. Windows hold one person's doses or one location's days; each day
+    with doses is carried on to the next, so no calendar is joined.
+    """
+    doses = read_table(spark, tables_dir, "dose_records").dropDuplicates(["dose_id"])
+    visits = doses.groupBy("location", "person_id", F.col("administered_on").alias("date")).agg(
+        F.count("*").alias("doses"), F.max("doses_required").alias("required"))
+    own = Window.partitionBy("location", "person_id").orderBy("date")
+    full = (F.sum("doses").over(own) >= F.max("required").over(own)).cast("int")
+    states = visits.select("location", "date", "doses", (F.row_number().over(own) == 1).cast("int").alias("people"), full.alias("full"),
+                           "person_id")
+    changes = states.withColumn("change", F.col("full") - F.coalesce(F.lag("full").over(own), F.lit(0)))
+    days = changes.groupBy("location", "date").agg(*[F.sum(c).alias(c) for c in ("doses", "people", "change")])
+    place = Window.partitionBy("location").orderBy("date")
+    last = F.coalesce(F.date_sub(F.lead("date").over(place), 1), F.col("date"))
+    totals = days.select("location", "date", last.alias("last"), F.sum("doses").over(place).alias("total_vaccinations"),
+                         F.sum("people").over(place).alias("people_vaccinated"),
+                         F.sum("change").over(place).alias("people_fully_vaccinated"))
+    return totals.select("location", F.explode(F.sequence("date", "last")).alias("date"), "total_vaccinations",
+                         "people_vaccinated", "people_fully_vaccinated")
+
+
+def vaccination_series_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published series: every location and day with its counts, daily and smoothed changes and shares of people.
+
+    A day's counts are its largest reported ones. ``daily_vaccinations_raw`` needs totals on
+    two days in a row, ``daily_vaccinations`` is the seven-day mean of changes spread evenly
+    between reports. The population is the newest that the merged feed knows.
+    """
+    counts = ("total_vaccinations", "people_vaccinated", "people_fully_vaccinated")
+    reports = _vacc(spark, tables_dir)
+    days = F.explode(F.sequence("first", "last")).alias("date")
+    calendar = (reports.groupBy("location").agg(F.min("iso_code").alias("iso_code"), F.min("date").alias("first"), F.max("date").alias("last"))
+                .select("location", "iso_code", days))
+    reported = reports.groupBy("location", "date").agg(*[F.max(c).alias(c) for c in counts])
+    people = (read_table(spark, tables_dir, "merged_feed").where("population is not null").groupBy("location")
+              .agg(F.max(F.struct("date", "population"))["population"].alias("population")))
+    before = F.lag("total_vaccinations").over(Window.partitionBy("location").orderBy("date"))
+    series = (calendar.join(reported, ["location", "date"], "left")
+              .withColumn("daily_vaccinations_raw", F.col("total_vaccinations") - before)
+              .join(smoothed_daily(spark, tables_dir), ["location", "date"], "left").join(people, "location", "left"))
+    for c in counts:
+        series = metrics.per_capita(series, c, "population", 100, out=f"{c}_per_hundred")
+    series = metrics.per_capita(series, "daily_vaccinations", "population", 1e6, out="daily_vaccinations_per_million")
+    return series.select("location", "iso_code", "date", *counts, "daily_vaccinations_raw", "daily_vaccinations",
+                         *[f"{c}_per_hundred" for c in counts], "daily_vaccinations_per_million")

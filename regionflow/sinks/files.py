@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
-import re
+import csv
+import io
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +49,15 @@ def split_export(df: DataFrame, key: str, chosen: DataFrame, path: str) -> None:
     the value moves into the folder name ``key=value`` and out of the files.
     Rows are rebalanced by ``key`` first, so each value gets few files while
     a value holding a large share of rows is still split over several tasks.
-    A chosen value without rows gets an extract that holds only the header.
+    A chosen value without rows gets an extract that holds only the header; one job
+    writes those of all such values, each as a single line of text.
     """
-    picked = df.join(chosen.select(key).distinct(), key, "left_semi")
+    wanted = chosen.select(key).where(F.col(key).isNotNull()).distinct()
+    picked = df.join(wanted, key, "left_semi")
     (picked.hint("rebalance", key).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
      .partitionBy(key).csv(path))
-    for row in chosen.select(key).distinct().join(df, key, "left_anti").where(F.col(key).isNotNull()).collect():
-        folder = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(row[0]))
-        empty = df.sparkSession.createDataFrame([], df.drop(key).schema).coalesce(1)
-        empty.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(os.path.join(path, f"{key}={folder}"))
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow([c for c in df.columns if c != key])
+    empty = wanted.join(df.select(key).distinct(), key, "left_anti")
+    (empty.hint("rebalance", key).select(key, F.lit(header.getvalue()).alias("header"))
+     .write.mode("append").partitionBy(key).option("sep", "\u0001").option("escapeQuotes", "false").csv(path))

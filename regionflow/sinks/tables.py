@@ -1,4 +1,4 @@
-"""Writing tables: append, full refresh, replace-as, create-insert, upsert and named tables.
+"""Writing tables: append, full refresh, replace-as, upsert and named tables.
 
 Tables are Parquet folders, so that jobs run the same on any cluster storage.
 ``name_tables`` gives finished folders their names in the catalog.
@@ -6,14 +6,15 @@ Tables are Parquet folders, so that jobs run the same on any cluster storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import uuid
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regionflow.session import run_folder
-
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly ``schema``'s columns, in its order and types.
@@ -27,42 +28,74 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Append rows to a table, selecting the target's columns by name and order.
+def table_append(df: DataFrame, path: str, load: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the rows of a load to a table and return the whole table.
 
-    Only new files are written; the rows already in the table are not read.
+    ``load`` names what is loaded, such as the source's path. Each load has a partition
+    of its own, so repeating one replaces its rows and adds none twice. Other loads are
+    neither read nor written.
     """
     out = df.select(*columns) if columns else df
-    out.write.mode("append").parquet(path)
+    (out.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").parquet(path))
+    return df.sparkSession.read.schema(out.schema.add("load", "string")).parquet(path).drop("load")
 
 
-def table_refresh(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
-    """Full refresh: the table afterwards holds exactly ``df``'s rows.
+SWITCHES_DDL = "switch long, version string, tables array<string>"
+
+
+def replace_tables(folder: str, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Replace tables of a folder together, schemas included, once all their queries have run to the end.
 
-    The rows are conformed to the target schema and written out in full before
-    the old table is touched, so a load that fails leaves it as it was, and
-    ``df`` may read ``path`` itself.
+    Every table is written once, to ``<folder>/<name>/<version>``. The last step adds one
+    row to ``<folder>/switches``, which names the version and its tables; readers take the
+    newest (``current_table``). A stop at any point before leaves all old tables as they
+    were, and a query may read the table that it replaces. Earlier versions stay for
+    readers that have begun.
     """
-    return table_replace_as(conform(df, schema) if schema is not None else df, path)
+    spark = next(iter(tables.values())).sparkSession
+    version = uuid.uuid4().hex
+    for name, df in tables.items():
+        df.write.partitionBy(*partition_by).parquet(os.path.join(folder, name, version))
+    last = _switches(spark, folder).agg(F.max("switch")).first()[0] or 0
+    (spark.createDataFrame([(last + 1, version, list(tables))], SWITCHES_DDL).coalesce(1)
+     .write.mode("append").parquet(os.path.join(folder, "switches")))
+    return {name: spark.read.schema(df.schema).parquet(os.path.join(folder, name, version)) for name, df in tables.items()}
+
+
+def _switches(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(SWITCHES_DDL).parquet(os.path.join(folder, "switches"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SWITCHES_DDL)
+
 
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by ``replace_tables``."""
+    folder, name = os.path.split(path)
+    newest = (_switches(spark, folder).where(F.array_contains("tables", name))
+              .agg(F.max(F.struct("switch", "version"))).first()[0])
+    if newest is None:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(os.path.join(path, newest["version"]))
 
-def table_truncate(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Empty a table (creating it if absent), keeping its schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+def table_refresh(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Full refresh: the table afterwards holds exactly ``df``'s rows, conformed to ``schema`` if given."""
+    return table_replace_as(conform(df, schema) if schema is not None else df, path)
 
 
 def table_replace_as(df: DataFrame, path: str) -> DataFrame:
     """Materialise a query as a table, replacing table and schema once the query has run to its end."""
-    spark = df.sparkSession
-    complete = run_folder(spark, "replacement")
-    df.write.parquet(complete)
-    spark.read.schema(df.schema).parquet(complete).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder, name = os.path.split(path)
+    return replace_tables(folder, {name: df})[name]
 
 
-def complete_copy(df: DataFrame, job: str) -> str:
-    """Write ``df`` to a new folder under the shared checkpoint folder and return its path."""
-    path = run_folder(df.sparkSession, job)
+def warehouse_copy(df: DataFrame, table: str) -> str:
+    """Write ``df`` to a new folder for ``table`` in Spark's warehouse folder and return its path."""
+    path = os.path.join(df.sparkSession.conf.get("spark.sql.warehouse.dir"), "versions", table, uuid.uuid4().hex)
     df.write.parquet(path)
     return path
 
@@ -85,11 +118,6 @@ def name_tables(spark: SparkSession, folders: dict[str, str]) -> None:
             spark.catalog.createTable(name, path=path, source="parquet", schema=wanted)
 
 
-def table_create_insert(spark: SparkSession, path: str, ddl: str, rows: Sequence[tuple]) -> DataFrame:
-    """Create a typed table from a DDL schema and literal rows, replacing it."""
-    return table_replace_as(spark.createDataFrame(list(rows), ddl), path)
-
-
 def upsert_by_partition(batch: DataFrame, path: str, partition_col: str,
                         merge) -> DataFrame:
     """Merge ``batch`` into a table partitioned by ``partition_col``.

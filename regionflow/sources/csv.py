@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regionflow.functions.casts import parse_count
-from regionflow.functions.text import BOM, csv_fields, header_key, strip_line
-from regionflow.operators.relational import union_by_name
+from regionflow.functions.text import BOM, csv_field_count, header_key, strip_line
 
 # Reader options: a header line, RFC 4180 quoting with doubled quotes, text kept as given.
 CSV_READ_OPTIONS = {
@@ -114,7 +113,7 @@ def csv_skip_bad_rows(spark: SparkSession, path: str, schema: StructType | str,
     line_keys = F.transform(F.split("line", ","), lambda x: header_key(x))
     body = lines.where((F.trim("line") != "") & (line_keys != header_keys))
     fields = F.from_csv(F.col("line"), text_schema, {"quote": '"', "escape": '"'})
-    count = F.size(csv_fields("line"))
+    count = csv_field_count("line")
     parsed = body.select("file_name", "line", fields.alias("_f"), count.alias("_n"))
     raw = [F.nullif(F.col(f"_f.c{i}"), F.lit("")) for i in range(len(names))]
     typed = []
@@ -132,38 +131,3 @@ def csv_skip_bad_rows(spark: SparkSession, path: str, schema: StructType | str,
     accepted = marked.where(F.col("reason") == "").select(*names)
     rejected = marked.where(F.col("reason") != "").select("file_name", "line", "reason")
     return accepted, rejected
-
-
-def file_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first line (header) of every CSV file under ``path``: file_path, header.
-
-    Only each file's first block is read; the line order within it is kept
-    by ``monotonically_increasing_id`` taken as a plain column before the
-    aggregate picks the smallest.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_start"), "value")
-    first_block = lines.where(F.col("_start") == 0).withColumn("_i", F.monotonically_increasing_id())
-    return first_block.groupBy("file_path").agg(
-        F.regexp_replace(strip_line(F.min_by("value", "_i")), "^" + BOM, "").alias("header"))
-
-
-def union_by_header(spark: SparkSession, path: str, schema_for=None) -> DataFrame:
-    """Stack CSV files whose headers differ, matching columns by name.
-
-    A plain multi-file read binds every file by the first file's header; here
-    files are grouped by their own header, each group is read with that
-    header, and groups are unioned by name (missing columns become NULL).
-    Only the file-to-header map, one row per file, reaches the Spark driver.
-    """
-    groups: dict[str, list[str]] = {}
-    for row in file_first_lines(spark, path).collect():
-        groups.setdefault(row["header"], []).append(row["file_path"])
-    frames = []
-    for header, files in sorted(groups.items()):
-        reader = spark.read.options(**CSV_READ_OPTIONS)
-        if schema_for is not None:
-            reader = reader.schema(_schema(schema_for(header)))
-        frames.append(reader.csv(files))
-    return union_by_name(frames)

@@ -10,13 +10,11 @@ lines, quote fields holding commas, and carry counts such as ``x`` or
 The loader binds fields **by header name, per file**: each file's line 1 is
 normalised (case, '/', ' ' and '_' ignored) and turned into one position per
 target column. Lines are joined to their file's header row (one row per
-file, broadcast by adaptive execution when small), split on the commas that
-lie outside double quotes, unquoted (a doubled quote is a quote) and
-converted column by column with non-failing casts. A line is rejected, with
+file, broadcast by adaptive execution when small), split by Spark's CSV parser
+(a doubled quote is a quote) and converted column by column with non-failing casts. A line is rejected, with
 its reason, when any non-empty field fails to convert; short lines get NULLs
 and extra fields are ignored. Nothing leaves the JVM: no Python runs per
-line, and a line's fields form one variable-length array, so a wide or
-ragged layout costs no extra columns.
+line.
 """
 
 from __future__ import annotations
@@ -104,12 +102,6 @@ def _convert(text: Column, type_name: str) -> Column:
     return text
 
 
-def unquote(field: Column) -> Column:
-    """A CSV field without its enclosing quotes, doubled quotes made single."""
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind (header, blank, accepted, rejected), reason and typed fields.
 
@@ -129,7 +121,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     picked = split.select(
         "file_name", "line_no", "text", "header",
         *[F.when(F.col(f"_pos_{n}") > 0,
-                 F.nullif(unquote(F.try_element_at(F.col("_a"), F.col(f"_pos_{n}"))), F.lit("")))
+                 F.nullif(F.try_element_at(F.col("_a"), F.col(f"_pos_{n}")), F.lit("")))
           .alias(f"_raw_{n}") for n, _ in CASE_COLUMNS])
     typed = picked.select(
         "file_name", "line_no", "text", "header",

@@ -28,8 +28,8 @@ from pyspark.sql.types import StructType
 from regionflow.operators.reports import AREA_KEYS, REPORT_COLUMNS, area_rows
 from regionflow.plans.upserts import CURRENT_COLUMNS, merge_reports
 from regionflow.sinks.tables import upsert_by_partition
-from regionflow.sources.csv import CSV_READ_OPTIONS
-from regionflow.sources.report_lines import accepted_case_rows, classify_lines, rejected_lines
+from regionflow.sources.headed_files import HeadedFiles, landed_files, plain_path
+from regionflow.sources.report_lines import accepted_case_rows, classify_lines
 
 
 # Files are new until a checkpoint has them, however old their modification time is.
@@ -54,28 +54,33 @@ def _landing_stream(spark: SparkSession, landing: str, schema: StructType | str,
     return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
     """Replace partition ``batch=<id>`` of ``path`` with ``df`` (idempotent on replay)."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *within).parquet(path))
 
 
 def incremental_file_load(spark: SparkSession, landing: str, schema: StructType | str, target: str,
                           checkpoint: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append the rows of CSV files landing in ``landing`` to ``target``, each file once.
+    """Append the rows of CSV files landing in ``landing`` to ``target``, each file once and by its own header.
 
-    Files are read with a header and the given schema (quoted fields, doubled
-    quotes). ``transform`` shapes each batch before it is written. Rerunning
-    after a stop picks up only files not yet committed in ``checkpoint``.
+    The stream only takes the files' paths. Each batch then reads its files and binds
+    their columns to ``schema`` by name, so headers may differ between files, and plain
+    and gzipped files may land together. ``transform`` shapes each batch before it is
+    written. Rerunning after a stop picks up only files not yet committed in ``checkpoint``.
     """
-    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS, **ANY_AGE)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = {f.name: (f.dataType.simpleString(), [f.name]) for f in fields}
+    reader = (spark.readStream.format("binaryFile").options(**ANY_AGE).option("recursiveFileLookup", "true")
+              .schema("path string, modificationTime timestamp, length long, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.csv(landing)
+    stream = reader.load(landing).select("path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(transform(batch) if transform else batch, target, batch_id)
+        rows = HeadedFiles(spark, [plain_path(r["path"]) for r in batch.collect()]).select(columns)
+        _write_batch(transform(rows) if transform else rows, target, batch_id)
 
     _run(stream, checkpoint, handle)
     return spark.read.parquet(target).drop("batch")
@@ -85,22 +90,17 @@ def incremental_report_load(spark: SparkSession, landing: str, target: str, chec
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Load report lines landed as files (each holding whole report files) into the case table.
 
-    Accepted lines go to ``target``/cases, rejected lines with their reason
-    to ``target``/rejects. Returns the case table after the run.
+    ``target`` holds every line in a partition for its kind, rejected ones with their
+    reasons. Returns the accepted lines, the case table, after the run.
     """
     stream = _landing_stream(spark, landing, "file_name string, line_no bigint, line string",
                              max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
-        try:
-            _write_batch(accepted_case_rows(classified), os.path.join(target, "cases"), batch_id)
-            _write_batch(rejected_lines(classified), os.path.join(target, "rejects"), batch_id)
-        finally:
-            classified.unpersist()
+        _write_batch(classify_lines(batch), target, batch_id, "kind")
 
     _run(stream, checkpoint, handle)
-    return spark.read.parquet(os.path.join(target, "cases")).drop("batch")
+    return accepted_case_rows(spark.read.parquet(target))
 
 
 CASE_REPORTS_DDL = (
@@ -138,9 +138,8 @@ def streaming_latest_snapshot(spark: SparkSession, landing: str, target: str, ch
         fresh.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
     _run(stream, checkpoint, handle)
-    copies = spark.read.parquet(path)
-    newest = copies.agg(F.max("batch")).first()[0]
-    return copies.where(F.col("batch") == newest).select(*SNAPSHOT_COLUMNS)
+    newest = landed_files(spark, path).agg(F.max(F.regexp_extract("path", "/batch=([0-9]+)/", 1).cast("int"))).first()[0]
+    return spark.read.parquet(os.path.join(path, f"batch={newest}")).select(*SNAPSHOT_COLUMNS)
 
 
 def streaming_country_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionflow.sinks.files import split_export
-from regionflow.sinks.tables import table_refresh, upsert_by_partition
+from regionflow.sinks.tables import current_table, table_refresh, upsert_by_partition
 from regionflow.sources.csv import csv_skip_bad_rows
 from regionflow.streaming import file_loads
 
@@ -19,7 +19,7 @@ def test_failed_refresh_leaves_the_old_table(spark, tmp_path):
     table_refresh(spark.range(3), path)
     with pytest.raises(Exception):
         table_refresh(spark.range(3).select(F.raise_error(F.lit("bad value")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
+    assert current_table(spark, path).count() == 3
 
 
 def test_upsert_keeps_rows_without_a_day(spark, tmp_path):

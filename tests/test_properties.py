@@ -11,11 +11,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from regionflow.functions.text import csv_fields
+from regionflow.functions.text import MAX_FIELDS, csv_field_count, csv_fields
 from regionflow.operators import relational
 from regionflow.operators.reports import area_daily_reports
 from regionflow.plans import cases, loads
-from regionflow.sources.report_lines import unquote
 from tests.conftest import data_dir
 
 
@@ -103,13 +102,13 @@ def test_line_fields_round_trip_through_csv_writer(spark, lines):
         writer.writerow(fields)
         texts.append(buf.getvalue().rstrip("\n"))
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    parsed = df.select("i", F.transform(csv_fields("t"), lambda x: unquote(x)).alias("f")).collect()
-    got = {r["i"]: list(r["f"]) for r in parsed}
-    for i, fields in enumerate(lines):
-        assert got[i] == fields, (texts[i], got[i], fields)
+    parsed = df.select("i", csv_fields("t").alias("f"), csv_field_count("t").alias("n")).collect()
+    for r in parsed:
+        fields, got = lines[r["i"]], [x or "" for x in r["f"] or [""]]
+        assert got[:len(fields)] == fields and not any(got[len(fields):]) and r["n"] == len(fields), (texts[r["i"]], got, fields)
 
 
-def test_line_with_thousands_of_quoted_fields(spark):
-    line = ",".join(f'"{i},x"' for i in range(5000))
-    fields = spark.createDataFrame([(line,)], "t string").select(csv_fields("t").alias("f")).first()["f"]
-    assert len(fields) == 5000 and fields[-1] == '"4999,x"'
+def test_time_grows_in_line_with_the_fields(spark):
+    line = ",".join(f'"{i},x"' for i in range(200_000))
+    found = spark.createDataFrame([(line,)], "t string").select(csv_fields("t").alias("f"), csv_field_count("t").alias("n")).first()
+    assert found["n"] == 200_000 and found["f"] == [f"{i},x" for i in range(MAX_FIELDS)]

@@ -9,16 +9,20 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regionflow.sinks.files import csv_export, gzip_landing, split_export
 from regionflow.sinks.tables import (
-    table_create_insert,
+    current_table,
+    replace_tables,
+    table_append,
     table_refresh,
     table_replace_as,
     upsert_by_partition,
 )
 from regionflow.sources import csv
+from regionflow.sources.headed_files import HeadedFiles
 from regionflow.streaming import file_loads
 
 
@@ -65,7 +69,7 @@ def test_union_by_header_matches_by_name(spark):
     folder = tempfile.mkdtemp()
     _write(folder, "one.csv", "k,a,b\nk1,1,2\n")
     _write(folder, "two.csv", "k,b,c\nk2,3,4\n")
-    df = csv.union_by_header(spark, folder)
+    df = HeadedFiles(spark, folder).select()
     assert sorted(df.columns) == ["a", "b", "c", "k"]
     got = sorted((r["k"], r["a"], r["b"], r["c"]) for r in df.collect())
     assert got == [("k1", "1", "2", None), ("k2", None, "3", "4")]
@@ -158,7 +162,7 @@ def test_refresh_with_missing_column_leaves_table_intact(spark):
     table_refresh(spark.createDataFrame([("a", 1)], schema), path, schema)
     with pytest.raises(ValueError):
         table_refresh(spark.createDataFrame([("b",)], "k string"), path, schema)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a", 1)]
+    assert [tuple(r) for r in current_table(spark, path).collect()] == [("a", 1)]
 
 
 def test_positional_load_binds_by_position_without_quotes(spark):
@@ -188,13 +192,32 @@ def test_gzip_landing_and_pattern_scan(spark):
     assert none.count() == 0
 
 
-def test_create_insert_and_replace(spark):
-    folder = tempfile.mkdtemp()
-    path = os.path.join(folder, "smoke")
-    out = table_create_insert(spark, path, "id long, name string", [(1, "a"), (2, "b"), (3, "c")])
-    assert out.count() == 3 and dict(out.dtypes) == {"id": "bigint", "name": "string"}
+def test_replace_changes_rows_and_columns(spark):
+    path = os.path.join(tempfile.mkdtemp(), "smoke")
+    table_replace_as(spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string"), path)
     replaced = table_replace_as(spark.createDataFrame([("x",)], "other string"), path)
-    assert replaced.columns == ["other"] and replaced.count() == 1
+    assert replaced.columns == ["other"] and [tuple(r) for r in current_table(spark, path).collect()] == [("x",)]
+
+
+def test_tables_switch_together_or_not_at_all(spark):
+    folder = tempfile.mkdtemp()
+    replace_tables(folder, {"a": spark.range(2), "b": spark.range(3)})
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        replace_tables(folder, {"a": spark.range(5), "b": broken})
+    assert [current_table(spark, os.path.join(folder, t)).count() for t in "ab"] == [2, 3]
+    doubled = current_table(spark, os.path.join(folder, "a"))
+    replace_tables(folder, {"a": doubled.union(doubled)})  # reads the table that it replaces
+    assert [current_table(spark, os.path.join(folder, t)).count() for t in "ab"] == [4, 3]
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, os.path.join(folder, "c"))
+
+
+def test_repeated_append_adds_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    for load in ("may", "june", "may"):
+        out = table_append(spark.range(3), path, load)
+    assert out.columns == ["id"] and out.count() == 6
 
 
 CASE_COLUMNS = ("source_file", "fips", "admin2", "province_state", "country_region", "last_update", "lat",
