@@ -106,13 +106,12 @@ def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
 
 
-def string_concat_agg(df: DataFrame, keys: Sequence[str], col: str, order_by: str,
+def string_concat_agg(df: DataFrame, keys: Sequence[str], cols: str | Sequence[str], order_by: str,
                       sep: str = "") -> DataFrame:
-    """Concatenate all ``col`` values per key, in ``order_by`` order."""
-    return df.groupBy(*keys).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("o"), F.col(col).alias("v")))),
-                        lambda x: x["v"]), sep).alias(col))
+    """Join all non-NULL values of each of ``cols`` per key into one text, in ``order_by`` order."""
+    names = [cols] if isinstance(cols, str) else cols
+    texts = [F.expr(f"listagg(`{c}`, '{sep}') WITHIN GROUP (ORDER BY `{order_by}`)").alias(c) for c in names]
+    return df.groupBy(*keys).agg(*texts)
 
 
 def sort_by_key(df: DataFrame, *cols: str | Column) -> DataFrame:

@@ -14,26 +14,31 @@ from regionflow.operators.metrics import day_columns
 from regionflow.operators.metrics import reports_to_wide as pivot_days
 from regionflow.operators.metrics import wide_to_reports as unpivot_days
 from regionflow.operators.reports import country_daily_confirmed
-from regionflow.operators.relational import lookup_left, unmatched_rows, wide_group_sum
+from regionflow.operators.relational import lookup_left, string_concat_agg, unmatched_rows, wide_group_sum
 from regionflow.session import run_folder
 from regionflow.sinks.files import csv_export, split_export
 from regionflow.sources.csv import csv_scan
 from regionflow.sources.tables import read_table
 
 def country_wide_totals(spark: SparkSession, tables_dir: str, miss_default: str | None = None,
-                        target_dir: str | None = None) -> DataFrame:
+                        target_dir: str | None = None, join_repeats: str | None = None) -> DataFrame:
     """Chart table: one row per country, one column per day, then region and flag image.
 
     Provinces are summed per day in one partial/final aggregate over the
     ``d_yyyy_mm_dd`` columns only, so identifier columns such as ``uid`` and
     ``code3`` are never summed (an all-NULL group gives 0); the lookup is a checked broadcast
     left join. A country missing from the lookup gets NULL region and image,
-    or ``miss_default`` when given. The table is also written as CSV.
+    or ``miss_default`` when given. Of a country that the lookup holds twice the first
+    row counts; with ``join_repeats`` its texts are joined by that sign instead. The
+    table is also written as CSV.
     """
     wide = read_table(spark, tables_dir, "confirmed_wide")
     days = day_columns(wide.columns)
     totals = wide_group_sum(wide, ["country_region"], days)
     flags = read_table(spark, tables_dir, "country_flags")
+    if join_repeats is not None:
+        joined = string_concat_agg(flags, ["country_name"], ["region", "image_url"], "idx", join_repeats)
+        flags = joined.withColumn("idx", F.lit(0))
     out = lookup_left(totals, flags, {"country_region": "country_name"}, ["region", "image_url"],
                       default=miss_default, first_by="idx")
     folder = target_dir or run_folder(spark, "country_wide_totals")

@@ -103,3 +103,13 @@ def test_people_counts_of_a_register(spark, tmp_path):
     got = sorted(map(tuple, vaccines.dose_register_series(spark, str(tmp_path)).collect()), key=repr)
     assert got == sorted([("L", day[0], 1, 1, 0), ("L", day[1], 1, 1, 0), ("L", day[2], 4, 3, 1),
                           (None, day[1], 1, 1, 1), (None, day[2], 1, 1, 1), (None, day[3], 2, 1, 0)], key=repr)
+
+
+def test_texts_of_a_country_held_twice_are_joined(spark, tmp_path):
+    spark.createDataFrame([("A", 5), ("B", 1)], "country_region string, d_2020_01_22 long").write.parquet(str(tmp_path / "confirmed_wide.parquet"))
+    flags = [(2, "A", "South", "s.png"), (1, "A", "North", None), (3, "B", "East", "e.png")]
+    spark.createDataFrame(flags, "idx long, country_name string, region string, image_url string").write.parquet(str(tmp_path / "country_flags.parquet"))
+    joined = charts.country_wide_totals(spark, str(tmp_path), join_repeats=" / ").collect()
+    assert sorted(map(tuple, joined)) == [("A", 5, "North / South", "s.png"), ("B", 1, "East", "e.png")]
+    first = charts.country_wide_totals(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, first)) == [("A", 5, "North", None), ("B", 1, "East", "e.png")]
