@@ -86,7 +86,7 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, there: np.ndar
 
 
 def fit(docs: DataFrame, sample_lines: int = 8000, rounds: int = 30, seed: int = 3) -> LanguageModel:
-    """Fit on at most ``sample_lines`` lines of up to 2000 characters of documents with a ``lang``.
+    """Fit on at most ``sample_lines`` lines of documents with a ``lang``; lines over 2000 characters come in parts.
 
     Documents and then lines are picked by a hash, so the same table gives the
     same model, and no more than a few times the sample is ever gathered.
@@ -94,7 +94,7 @@ def fit(docs: DataFrame, sample_lines: int = 8000, rounds: int = 30, seed: int =
     rows = docs.count()
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_lines / max(rows, 1)))
     lines = (docs.where("lang is not null and text is not null").where(picked)
-             .select("lang", F.explode(F.split("text", "\n")).alias("line")).where("length(line) between 20 and 2000")
+             .select("lang", F.explode(F.regexp_extract_all("text", F.lit("[^\n]{20,2000}"), F.lit(0))).alias("line"))
              .orderBy(F.xxhash64("line"), "lang").limit(sample_lines).toPandas())
     languages = sorted(lines["lang"].unique())
     rng, stream, labels = np.random.default_rng(seed), [], []

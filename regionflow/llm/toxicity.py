@@ -27,7 +27,10 @@ _WIDTH, _TABLE, _REACH, _DECAY = 14, 1 << 16, 5, 0.7
 _TRIPLES = np.array([t for t in combinations(range(_WIDTH), 3) if t[2] - t[0] <= _REACH])
 _SPREAD = _DECAY ** (_TRIPLES[:, 2] - _TRIPLES[:, 0] - 2.0)
 _NOISE = re.compile(r"[\W_]+")
-_SPELLED = re.compile(r"(?<!\S)(?:\w[ .*-]+){3,}\w(?!\S)")
+# Letters with signs between them. Every start that fits is a match, so no part of a text is read twice.
+_SPELLED = re.compile(r"(?<!\S)(?:\w[ .*-]++){3,}+(?:\w(?!\S))?")
+_NO_SEPARATORS = str.maketrans("", "", " .*-")
+_UP_TO_BLANK = re.compile(r".*\w(?=\s|$)", re.S)
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,18 @@ class ToxicityModel:
     offset: float
 
 
+def _joined(spelled: re.Match) -> str:
+    """The letters of a spelled-out word of four letters or more, up to the last one before a blank."""
+    run = spelled[0]
+    word = _UP_TO_BLANK.match(run)
+    if word is None or len(word[0].translate(_NO_SEPARATORS)) < 4:
+        return run
+    return _NOISE.sub("", word[0]) + run[word.end():]
+
+
 def text_words(text: str | None) -> list[str]:
     """Lower-case words without signs; letters spelled one by one are joined; long words come in overlapping parts."""
-    text = _SPELLED.sub(lambda m: _NOISE.sub("", m[0]), (text or "").lower())
+    text = _SPELLED.sub(_joined, (text or "").lower())
     words = []
     for word in text.split():
         word = word if word.isalnum() else _NOISE.sub("", word)
@@ -66,11 +78,11 @@ def fit(docs: DataFrame, marks: DataFrame, texts: int = 3000, landmarks: int = 1
     """Fit on the texts of ``docs`` that ``marks`` (doc_id, toxic) labels.
 
     At most ``texts`` documents of each label are used, picked by a hash of their
-    ids before any text is read, and of these the texts of up to 20,000 characters.
+    ids before any text is read, and of each text up to 20,000 characters.
     """
     picked = [marks.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(texts) for label in (1, 0)]
-    sample = (docs.where(F.length("text") <= 20_000).select("doc_id", "text")
+    sample = (docs.select("doc_id", F.substring("text", 1, 20_000).alias("text")).where("text is not null")
               .join(F.broadcast(picked[0].union(picked[1])), "doc_id"))
     bags, labels = [], []
     for row in sorted(sample.collect(), key=lambda r: (r["doc_id"], r["toxic"])):
