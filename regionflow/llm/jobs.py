@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionflow.llm import (decontamination, hard_negatives, language, line_cleaning, near_duplicates, packing,
-                            page_text, personal_data, repeated_passages, sharding, token_alignment, token_totals,
-                            toxicity)
-from regionflow.session import run_folder
+                            page_text, personal_data, repeated_passages, sharding, token_alignment, toxicity)
 from regionflow.sources.tables import read_table
 
 
@@ -91,14 +89,6 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def token_totals_by_source(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Commit the token counts of all documents to a new store and return its totals."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    store = run_folder(spark, "token-totals")
-    token_totals.commit(token_totals.counted(read_table(spark, tables_dir, "documents"), path, "word_bpe_49k"), store, 1)
-    return token_totals.totals(spark, store)
-
-
 def token_alignment_by_document(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How two tokenizers' tokens of each document fit together, and how common their links are in the corpus."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

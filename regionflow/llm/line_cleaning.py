@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 _SPACES = r"[ \t-\r]+"
 _SYMBOLS = "#*$%&|<>"
-_END_OF_SENTENCE = r"""[.!?…:;]["'”’»)\]]*\s*$"""
+_END_OF_SENTENCE = r"""[.!?…:;。！？؟۔।]["'”’»」）)\]]*\s*$"""
 #: Phrases of notices that sites repeat on every page.
 _BOILERPLATE = (r"(?i)all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie policy"
                 r"|we use cookies|enable javascript|click here|subscribe to our|share this")
@@ -49,16 +49,20 @@ def with_repeated_words(rows: DataFrame, words: str = "_words") -> DataFrame:
     return rows.withColumn("n_repeat_words", counted).drop("_runs", "_placed")
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line reads like prose: a finished sentence or a long paragraph that is no menu, noise, shouting or notice."""
-    return ((line.rlike(_END_OF_SENTENCE) | (F.length(line) > 200))
+def line_passes(line: Column, paragraph: int = 200) -> Column:
+    """Whether a line reads like prose: a finished sentence or a long paragraph that is no menu, noise, shouting or notice.
+
+    A line of more than ``paragraph`` characters needs no end punctuation: menus and
+    titles are shorter, and long paragraphs are often cut off in mid-sentence.
+    """
+    return ((line.rlike(_END_OF_SENTENCE) | (F.length(line) > paragraph))
             & (F.length(line) - F.length(_without(line, "|»›•")) < 3)
             & ((F.length(line) - F.length(_without(line, _SYMBOLS))) * 10 <= F.length(line))
             & ~((F.upper(line) == line) & (F.lower(line) != line) & (F.length(line) > 20))
             & ~line.rlike(_BOILERPLATE))
 
 
-def clean_lines(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
+def clean_lines(docs: DataFrame, max_loss: float = 0.5, paragraph: int = 200) -> DataFrame:
     """Counts, verdict and cleaned text of each document.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -77,7 +81,7 @@ def clean_lines(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(_without(text, _SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.array_join(F.filter("_lines", line_passes), "\n").alias("clean_text"))
+        F.array_join(F.filter("_lines", lambda line: line_passes(line, paragraph)), "\n").alias("clean_text"))
     total = F.length(F.array_join("_lines", "\n"))
     judged = counted.select(
         "*", ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),

@@ -37,6 +37,8 @@ _SIGNS = re.compile(r"[\W_]*$")
 _RUNS = re.compile(r"[A-Za-z]+|[0-9]+")
 _LABEL = (r"^(token|secret|password|passwd|passwort|contraseña|credential|(api|access|private|secret)[ _-]?key)s?"
           r"[\"'\s]*[:=]")
+_VALUE = re.compile(r"""[:=][ \t]*["']?([^\s"'<>,;()\[\]{}]{8,}+)""")
+_SECRET_NAME = re.compile(r"(token|secret|passw|contraseña|credential|key)[a-z]*[\"'\s]*$", re.IGNORECASE)
 _SLOTS = 1 << 23
 _SPANS = "array<struct<kind string, start long, end long>>"
 _LIKE = "array<struct<start long, end long, patterns array<string>, value string>>"
@@ -88,16 +90,32 @@ def _form(text: str, start: int, value: str) -> list[str]:
 
 
 def like_identifiers(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, list[str], str]]:
-    """Tokens with five digits or more that no rule matched, each with its patterns and a digest of it."""
+    """Tokens that no rule matched, each with its patterns and a digest of it.
+
+    They have five digits or more, or follow the name of a secret and mix digits or
+    capitals into small letters, as passwords and keys do.
+    """
     taken, found, i = sorted((s, e) for _, s, e in known), [], 0
     for m in _TOKEN.finditer(text) if _DIGIT.search(text) else ():
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
         if len(_DIGIT.findall(m[0])) >= 5 and not (i < len(taken) and taken[i][0] < m.end()):
             found.append((*m.span(), _patterns(text, m.start()) + _form(text, m.start(), m[0]), _digest(m[0])))
+    taken, i = sorted([*taken, *(x[:2] for x in found)]), 0
+    for m in _VALUE.finditer(text):
+        start, end = m.span(1)
+        while i < len(taken) and taken[i][1] <= start:
+            i += 1
+        if (not (i < len(taken) and taken[i][0] < end) and text[end:end + 1] != "(" and _is_mixed(m[1])
+                and _SECRET_NAME.search(text[max(0, m.start() - 30):m.start()])):
+            found.append((start, end, _patterns(text, start), _digest(m[1])))
     return found
 
 
+def _is_mixed(value: str) -> bool:
+    return bool(_DIGIT.search(value) or ("." not in value and re.search("[a-z][A-Z]", value)))
+
+
 def _digest(value: str) -> str:
     return hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
@@ -222,7 +240,8 @@ def masked(docs: DataFrame) -> DataFrame:
     def mask(texts: pd.Series, learned: pd.Series) -> pd.Series:
         return pd.Series([_masked(t, x) for t, x in zip(texts, learned)], dtype=object)
 
-    return (docs.join(learned, "doc_id", "left").withColumn("text", mask("text", "_learned")).select(docs.columns))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(learned, "doc_id", "left")
+    return rows.select(*[mask("text", "_learned").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _masked(text: str | None, learned) -> str | None:

@@ -1,9 +1,10 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 A batch inserts, revises or deletes documents. Against the counts on record it
-becomes signed rows: minus what a document had, plus what it has now. Each batch
-is one folder of changes, written whole under its own name, so running a batch
-again replaces it by itself and totals are never counted twice.
+becomes signed rows: minus what a document had, plus what it has now. The same
+write adds the batch's sums by group, so totals come from these few stored sums
+and never from the documents. A batch on record adds nothing when it is committed
+again, and one that stopped half way left nothing on record.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionflow.llm.packing import _tokenizer
+from regionflow.llm.staging import staged
 
-_CHANGES = "doc_id long, source string, lang string, tokenizer string, tokens long, sign int, batch long"
 GROUP = ["source", "lang", "tokenizer"]
+_STORE = ("doc_id long, source string, lang string, tokenizer string, tokens long, documents long, "
+          "level string, batch long")
 
 
 def counted(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
@@ -32,39 +35,53 @@ def counted(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
     return docs.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), tokens("text").alias("tokens"))
 
 
-def _changes(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
-    """All signed rows on record, or those of batches before one."""
+def _on_record(spark: SparkSession, store: str, level: str) -> DataFrame:
+    """The stored rows of one level: ``documents`` or ``totals``."""
     try:
-        rows = spark.read.schema(_CHANGES).parquet(store)
+        rows = spark.read.schema(_STORE).parquet(store)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        rows = spark.createDataFrame([], _CHANGES)
-    return rows if before is None else rows.where(F.col("batch") < before)
+        rows = spark.createDataFrame([], _STORE)
+    return rows.where(F.col("level") == level)
 
 
 def commit(counts: DataFrame, store: str, batch: int, deleted: DataFrame | None = None) -> None:
-    """Write batch number ``batch``: new or revised ``counts`` and the ``deleted`` doc_ids.
+    """Record batch number ``batch``: new or revised ``counts`` and the ``deleted`` doc_ids.
 
-    Batches are numbered upwards; the same batch may be committed again at any time
-    before a later one. Documents that did not change leave no trace.
+    A revised document takes the place of all rows with its id and tokenizer
+    version; rows without an id count as one document's. A document that is both
+    deleted and counted in a batch stays with its new count. Documents that did
+    not change leave no trace. Batches are committed one at a time.
     """
-    key = ["doc_id", "tokenizer"]
-    now = counts.select(*key, "source", "lang", "tokens")
-    touched = now.select(*key)
-    on_record = _changes(counts.sparkSession, store, batch)
-    if deleted is not None:
-        touched = touched.union(on_record.join(deleted.select("doc_id"), "doc_id", "left_semi").select(*key))
+    spark = counts.sparkSession
+    if not _on_record(spark, store, "totals").where(F.col("batch") == batch).isEmpty():
+        return
+    record = _on_record(spark, store, "documents")
     fields = ["doc_id", *GROUP, "tokens"]
-    held = (on_record.groupBy(*fields).agg(F.sum("sign").alias("n")).where("n <> 0")
-            .join(touched.distinct(), key, "left_semi").select(*fields, (-F.col("n")).alias("n")))
-    signed = (held.union(now.select(*fields, F.lit(1).cast("long").alias("n"))).groupBy(*fields)
-              .agg(F.sum("n").cast("int").alias("sign")).where("sign <> 0"))
-    signed.write.mode("overwrite").parquet(f"{store}/batch={batch}")
+    now = counts.select(*fields, F.lit(1).cast("long").alias("documents"))
+    held = record.groupBy(*fields).agg(F.sum("documents").alias("documents")).where("documents <> 0")
+    revised = now.select(F.col("doc_id").alias("id"), F.col("tokenizer").alias("version")).distinct()
+    gone = F.col("doc_id").eqNullSafe(F.col("id"))
+    replaced = held.join(revised, gone & F.col("tokenizer").eqNullSafe(F.col("version")), "left_semi")
+    if deleted is not None:
+        dropped = held.join(deleted.select(F.col("doc_id").alias("id")).distinct(), gone, "left_semi")
+        replaced = replaced.union(dropped).distinct()
+    signed = (replaced.withColumn("documents", -F.col("documents")).union(now).groupBy(*fields)
+              .agg(F.sum("documents").alias("documents")).where("documents <> 0"))
+    signed = staged(signed, "token-changes")
+    sums = signed.groupBy(*GROUP).agg(F.sum(F.col("tokens") * F.col("documents")).alias("tokens"),
+                                      F.sum("documents").alias("documents"))
+    # An empty sum marks the batch as recorded even if nothing changed.
+    mark = spark.range(1).selectExpr("0L as tokens", "0L as documents", "'totals' as level")
+    rows = (signed.withColumn("level", F.lit("documents"))
+            .unionByName(sums.withColumn("level", F.lit("totals")), allowMissingColumns=True)
+            .unionByName(mark, allowMissingColumns=True))
+    rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("level", "batch").parquet(store)
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens on record by source, language and tokenizer version."""
-    sums = _changes(spark, store).groupBy(*GROUP).agg(
-        F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+    """Documents and tokens on record by source, language and tokenizer version, from the stored sums alone."""
+    sums = _on_record(spark, store, "totals").groupBy(*GROUP).agg(
+        F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return sums.where("documents <> 0")
