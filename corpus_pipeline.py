@@ -19,17 +19,25 @@ from regionflow.sources.tables import read_table
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose main language covers at least three tenths of their words."""
-    found = language.predicted_languages(docs, F.lit(True))
-    return found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= 0.3)).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
+    found = language.predicted_languages(rows, F.lit(True))
+    return found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= 0.3)).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, which share four fifths of their five-word runs or more.
 
-    Twelve bands find a pair at exactly four fifths with probability 0.9996.
+    Twelve bands find a pair at exactly four fifths with probability 0.9996. Rows
+    are told apart by id and text, so different texts may share an id or have none.
+    One row stays of several with the same id and text.
     """
-    gone = near_duplicates.near_duplicates(docs, threshold=80, words=5, bands=12).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct("*").alias("row"))
+    keyed = rows.select(F.col("key").alias("doc_id"), "text")
+    gone = near_duplicates.near_duplicates(keyed, threshold=80, words=5, bands=12).where("not kept")
+    repeated = rows.groupBy("key").count().where("count > 1").select("key")
+    left = rows.join(gone.select(F.col("doc_id").alias("key")), "key", "left_anti")
+    once = left.join(repeated, "key", "left_anti").select("row.*")
+    return once.union(left.join(repeated, "key", "left_semi").select("row.*").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
