@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.llm.worker_cache import kept
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _WIDTH, _TABLE, _STRETCH = 16, 1 << 16, 64
 #: Words whose scores a worker keeps, and how many words of text it labels at once. Small arrays keep its memory small.
@@ -180,9 +182,6 @@ def _label(texts: list[np.ndarray], known: _WordScores) -> list[np.ndarray]:
     return np.split(found[place], np.cumsum(sizes)[:-1])
 
 
-_KNOWN: dict[str, _WordScores] = {}
-
-
 def language_of(model: LanguageModel, text: Column) -> Column:
     """Struct (lang, score) of a text: its main language and that language's share of the words.
 
@@ -193,10 +192,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if name not in _KNOWN:
-            _KNOWN.clear()
-            _KNOWN[name] = _WordScores(model)
-        known = _KNOWN[name]
+        known = kept(name, lambda: _WordScores(model))
         for batch in batches:
             lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             at, texts, held = [], [], 0

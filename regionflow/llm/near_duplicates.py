@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.llm.staging import staged
+from regionflow.llm.worker_cache import kept
 
 _WORD = re.compile(r"[^ \t-\r]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -46,9 +47,6 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that their order looks random."""
     x = (x ^ (x >> np.uint64(31))) * _ODD[0]
@@ -61,7 +59,7 @@ def shingle_set(text: str | None, words: int = 3) -> np.ndarray:
     found = _WORD.findall((text or "").translate(_LOWER))
     if not found:
         return np.zeros(0, np.uint64)
-    each = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    each = np.fromiter(map(kept("word hashes", _WordHashes).__getitem__, found), np.uint64, len(found))
     width = min(words, len(each))
     runs = np.full(len(each) - width + 1, width, np.uint64)
     for i in range(width):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from regionflow.llm.staging import staged
 from regionflow.llm.word_tokens import WordTokenizer
+from regionflow.llm.worker_cache import kept
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -57,14 +58,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process, kept with its cache for the worker's next tasks."""
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = WordTokenizer(path)
-    return _TOKENIZERS[path]
+    return kept(("tokenizer", path), lambda: WordTokenizer(path))
 
 
 def configurations(sizes: list[int], demand: list[int], capacity: int) -> list[tuple[int, np.ndarray]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,14 @@ def test_tokens_equal_the_full_tokenizer():
         assert fast.encode(text).tolist() == fast._full.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_a_worker_keeps_the_cache_of_its_last_operator_only():
+    words = weakref.ref(packing._tokenizer(TOKENIZER))
+    assert packing._tokenizer(TOKENIZER) is words()
+    near_duplicates.shingle_set("the river runs past an old mill")
+    assert words() is None
+
+
 @needs_tokenizer
 def test_packed_ids_round_trip(spark):
     words = "the river runs past an old mill and into a wide lake "
